@@ -100,6 +100,27 @@ class Curation:
         self.ledger = ledger
         self.required = tuple(required)
 
+    @classmethod
+    def from_bronze(
+        cls,
+        bronze: DataFrame,
+        manifest: DataFrame,
+        attributes: DataFrame,
+        required: Sequence[str] = REQUIRED_RAW_COLUMNS,
+    ) -> "Curation":
+        """Curate a stored Bronze batch: ``manifest`` lists its files (batch_id, file_id,
+        file_path and header) and ``attributes`` its one ledger summary row."""
+        cur = cls(manifest, None, None, required)
+        cur.__dict__["files"] = manifest.select("batch_id", "file_id", "file_path")
+        cur.__dict__["lines"] = bronze.select(
+            F.col("_batch_id").alias("batch_id"),
+            "_file_id",
+            F.col("_source_file").alias("file_path"),
+            *REQUIRED_RAW_COLUMNS,
+        ).withColumnRenamed("_file_id", "file_id")
+        cur.__dict__["attributes"] = attributes
+        return cur
+
     @cached_property
     def files(self) -> DataFrame:
         return batch_files(self.landed, self.ledger)

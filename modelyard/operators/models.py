@@ -84,8 +84,13 @@ def train_boosted_trees(
     rate: float = 0.1,
     seed: int = 42,
 ) -> GBTClassificationModel:
-    """Fit gradient-boosted classification trees on unscaled features."""
-    data = _assembled(train, features, label).cache()
+    """Fit gradient-boosted classification trees on unscaled features.
+
+    Spark runs a few jobs per tree, so per-job overhead dominates on small inputs; the
+    input is sized to about a million rows per partition (at least four)."""
+    n = train.count()
+    parts = max(4, -(-n // 1_000_000))
+    data = _assembled(train.repartition(parts), features, label).cache()
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol="label",
@@ -94,7 +99,7 @@ def train_boosted_trees(
         stepSize=rate,
         seed=seed,
         lossType="logistic",
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=-1,
     )
     model = gbt.fit(data)

@@ -269,8 +269,13 @@ def version_backtest(spark: SparkSession, path: str, model_name: str = "ml_prod.
     ranks = curves.ranking_metrics(scored, group, PROBABILITY, LABEL)
     f1 = curves.threshold_metrics(curves.confusion_counts(scored, group, PREDICTION, LABEL), group)
     n = scored.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    listed = spark.createDataFrame(
+        [(r["model_version"], r["model_run_id"]) for r in coeff_rows], "model_version string, model_run_id string"
+    )
     return (
-        n.join(ranks, group, "left")
+        listed.join(n, group, "left")
+        .withColumn("n", F.coalesce("n", F.lit(0)).cast("bigint"))
+        .join(ranks, group, "left")
         .join(f1.select(*group, "f1"), group, "left")
         .join(recorded, "model_version", "left")
         .select("model_version", "model_run_id", "n", "roc_auc", "pr_auc", "f1", "test_roc_auc")
