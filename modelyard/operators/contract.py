@@ -207,7 +207,8 @@ def batch_status(
     extra = [c for c in ("null_flag_lines",) if c in counts.columns]
     zeros = {name: F.coalesce(F.col(name), F.lit(0)).cast("bigint") for name in ("rows", *RULES, *extra)}
     out = (
-        batches.join(counts, "batch_id", "left")
+        batches.select("batch_id", "environment", "input_role", "job_run_id", "ingested_ts")
+        .join(counts, "batch_id", "left")
         .join(schema_failed, "batch_id", "left")
         .join(conflict_counts, "batch_id", "left")
         .withColumns(zeros)

@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.features import bucketize, guarded_ratio, indicator_columns, rounded_delta
 from modelyard.operators import contract as C
-from modelyard.operators.ledger import batch_attributes, batch_files, batch_lines
+from modelyard.operators.ledger import batch_attributes, batch_files
+from modelyard.operators.sizing import DEFAULT_BROADCAST_ROWS
 from modelyard.spec import FEATURES, FLAG_SPECS, LABEL, REQUIRED_RAW_COLUMNS
 
 SILVER_COLUMNS = (
@@ -99,6 +101,19 @@ class Curation:
         self.rows = rows
         self.ledger = ledger
         self.required = tuple(required)
+        self.broadcast_rows = DEFAULT_BROADCAST_ROWS
+
+    @cached_property
+    def small_batches(self) -> bool:
+        """Whether file- and batch-level tables may be broadcast. They have at most one row
+        per ledger entry, and the ledger's row count is read from Parquet footers; past the
+        bound they are joined by shuffling both sides instead."""
+        if self.ledger is None:
+            return False
+        return self.ledger.count() <= self.broadcast_rows and self.landed.count() <= self.broadcast_rows
+
+    def _small(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small_batches else df
 
     @classmethod
     def from_bronze(
@@ -127,7 +142,10 @@ class Curation:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return batch_lines(self.landed, self.rows, self.ledger)
+        """The lines of every ledger batch with batch_id, file_id and file_path; a file
+        version in two batches contributes its lines to both."""
+        files = self._small(self.files.select("batch_id", "file_id", "file_path"))
+        return self.rows.select("file_id", *REQUIRED_RAW_COLUMNS).join(files, "file_id", "inner")
 
     @cached_property
     def norm(self) -> DataFrame:
@@ -139,11 +157,17 @@ class Curation:
 
     @cached_property
     def payloads(self) -> DataFrame:
-        return C.key_payloads(self.norm)
+        """The key-payload table, kept (memory, then disk) once computed. Rule counts,
+        conflicts and the kept copy all read it; each prunes different columns, which
+        would otherwise give three different plans that each rescan and reaggregate the
+        lines."""
+        return C.key_payloads(self.norm).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def summary(self) -> DataFrame:
-        return C.key_summary(self.payloads)
+        """Per-key summary, kept once computed: conflicts (and through them the batch
+        verdict) and the deduplicated Silver rows both read it."""
+        return C.key_summary(self.payloads).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def conflicts(self) -> DataFrame:
@@ -160,9 +184,9 @@ class Curation:
 
     @cached_property
     def silver(self) -> DataFrame:
-        accepted = self.status.filter("passed").select("batch_id")
-        kept = C.deduplicated(self.summary).join(accepted, "batch_id", "left_semi")
-        return kept.join(self.attributes, "batch_id", "inner").select(
+        accepted = self._small(self.status.filter("passed").select("batch_id", "job_run_id", "ingested_ts"))
+        kept = C.deduplicated(self.summary)
+        return kept.join(accepted, "batch_id", "inner").select(
             "customerID",
             "SeniorCitizen",
             "tenure",
@@ -186,7 +210,7 @@ class Curation:
         accepted batch all copies of a key agree, so a kept row has a NULL field exactly
         when some line of the batch has one; the line count comes from the status."""
         clean = self.status.filter("passed AND null_flag_lines = 0").select(F.col("batch_id").alias("_batch_id"))
-        return gold_features(self.silver.join(clean, "_batch_id", "left_semi"))
+        return gold_features(self.silver.join(self._small(clean), "_batch_id", "left_semi"))
 
     def gold_of(self, environment: str | None = None, input_role: str | None = None) -> DataFrame:
         """Gold rows of batches whose ledger entries carry this environment and role."""
@@ -196,7 +220,7 @@ class Curation:
         if input_role is not None:
             attrs = attrs.filter(F.col("input_role") == input_role)
         scope = attrs.select(F.col("batch_id").alias("_batch_id")).distinct()
-        return self.gold.join(scope, "_batch_id", "left_semi")
+        return self.gold.join(self._small(scope), "_batch_id", "left_semi")
 
     def gold_batch(self, batch_id: str) -> DataFrame:
         return self.gold.filter(F.col("_batch_id") == batch_id)

@@ -25,3 +25,4 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose size has a fixed bound by construction (one row per
     feature, per threshold, per score bucket)."""
     return F.broadcast(df)
+
