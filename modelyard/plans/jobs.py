@@ -381,7 +381,15 @@ def promote(
                                  PROMOTE_TOKEN).collect()
     if checked[0]["refused_reason"]:
         raise PromotionRefused(f"promotion of {model_name} refused: {checked[0]['refused_reason']}")
-    promo = R.promotion_rows(spark.createDataFrame(checked), now or _now())
+    c = checked[0]
+    # The decided row is rebuilt from the collected values, so the append below does not
+    # read the alias table it writes to.
+    promo = spark.createDataFrame(
+        [(model_name, c["promoted_version"], c["previous_version"], approved_by, c["passing_environment"],
+          c["passing_run_id"], c["passing_batch_id"], now or _now())],
+        "model_name string, promoted_version string, previous_version string, approved_by string, "
+        "environment string, model_run_id string, training_batch_id string, promoted_ts timestamp",
+    )
     lake.append_history(R.promotion_events(promo), "alias_events")
     return promo
 
