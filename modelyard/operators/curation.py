@@ -166,7 +166,7 @@ class Curation:
     @cached_property
     def summary(self) -> DataFrame:
         """Per-key summary, kept once computed: conflicts (and through them the batch
-        verdict) and the deduplicated Silver rows both read it."""
+        decision) and the deduplicated Silver rows both read it."""
         return C.key_summary(self.payloads).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
