@@ -126,18 +126,22 @@ def rule_counts(norm: DataFrame, group: Sequence[str] = ("batch_id",)) -> DataFr
     )
 
 
-def key_payloads(norm: DataFrame, group: Sequence[str] = ("batch_id",)) -> DataFrame:
+def key_payloads(norm: DataFrame, group: Sequence[str] = ("batch_id",), order: str = "file_path") -> DataFrame:
     """Per (group, raw customerID, normalised payload): copies, blank-total copies and
     the greatest file path.
 
     The first step of a two-level aggregation: identical copies collapse map-side, so a
     hot key with many equal copies never reaches one task whole. Every row rule is a
     function of the key and the payload (plus the blank flag, counted here), so batch
-    rule counts can be summed from this table instead of rescanning the lines."""
+    rule counts can be summed from this table instead of rescanning the lines.
+
+    ``order`` is the column that orders copies by file: the path itself, or an integer
+    rank of the paths, which keeps every aggregation buffer fixed-width so Spark can use
+    a hash aggregate instead of sorting the lines."""
     return norm.groupBy(*group, "customerID", *PAYLOAD).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if(F.col("total_blank")).alias("blank_copies"),
-        F.max("file_path").alias("file_path"),
+        F.max(order).alias(order),
     )
 
 
@@ -166,15 +170,15 @@ def rule_counts_from_payloads(payloads: DataFrame, group: Sequence[str] = ("batc
     return payloads.groupBy(*group).agg(*aggs)
 
 
-def key_summary(payloads: DataFrame, group: Sequence[str] = ("batch_id",)) -> DataFrame:
+def key_summary(payloads: DataFrame, group: Sequence[str] = ("batch_id",), order: str = "file_path") -> DataFrame:
     """Per (group, customerID): copies, distinct payloads and the kept copy.
 
-    The kept copy is the greatest (file_path, payload fields in order), NULL lowest,
+    The kept copy is the greatest (file order, payload fields in order), NULL lowest,
     which is Spark's ordering of structs."""
     return payloads.groupBy(*group, "customerID").agg(
         F.sum("copies").alias("copies"),
         F.count(F.lit(1)).alias("payloads"),
-        F.max(F.struct("file_path", *PAYLOAD)).alias("kept"),
+        F.max(F.struct(F.col(order).alias("file_order"), *PAYLOAD)).alias("kept"),
     )
 
 
@@ -183,12 +187,13 @@ def conflicting_duplicates(summary: DataFrame, group: Sequence[str] = ("batch_id
 
 
 def deduplicated(summary: DataFrame, group: Sequence[str] = ("batch_id",)) -> DataFrame:
-    """One row per (group, customerID): the kept copy's normalised fields and file."""
+    """One row per (group, customerID): the kept copy's normalised fields and the file
+    order value it came from (``file_order``)."""
     return summary.select(
         *group,
         "customerID",
         *[F.col(f"kept.{c}").alias(c) for c in PAYLOAD],
-        F.col("kept.file_path").alias("source_file"),
+        F.col("kept.file_order").alias("file_order"),
     )
 
 

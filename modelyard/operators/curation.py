@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.features import bucketize, guarded_ratio, indicator_columns, rounded_delta
@@ -126,11 +126,12 @@ class Curation:
         """Curate a stored Bronze batch: ``manifest`` lists its files (batch_id, file_id,
         file_path and header) and ``attributes`` its one ledger summary row."""
         cur = cls(manifest, None, None, required)
-        cur.__dict__["files"] = manifest.select("batch_id", "file_id", "file_path")
+        cur.__dict__["files"] = manifest.select("batch_id", "file_id", "file_path", F.col("file_path").alias("file_order"))
         cur.__dict__["lines"] = bronze.select(
             F.col("_batch_id").alias("batch_id"),
             "_file_id",
             F.col("_source_file").alias("file_path"),
+            F.col("_source_file").alias("file_order"),
             *REQUIRED_RAW_COLUMNS,
         ).withColumnRenamed("_file_id", "file_id")
         cur.__dict__["attributes"] = attributes
@@ -138,13 +139,25 @@ class Curation:
 
     @cached_property
     def files(self) -> DataFrame:
-        return batch_files(self.landed, self.ledger)
+        """(batch_id, file_id, file_path, file_order) of every listed file version in a
+        ledger batch. ``file_order`` orders files as their paths do: a dense integer rank
+        when the file table is within the broadcast bound (the rank is a window over at
+        most that many paths), else the path itself."""
+        files = batch_files(self.landed, self.ledger)
+        if not self.small_batches:
+            return files.withColumn("file_order", F.col("file_path"))
+        ranks = (
+            files.select("file_path")
+            .distinct()
+            .withColumn("file_order", F.dense_rank().over(Window.orderBy("file_path")))
+        )
+        return files.join(F.broadcast(ranks), "file_path", "inner")
 
     @cached_property
     def lines(self) -> DataFrame:
-        """The lines of every ledger batch with batch_id, file_id and file_path; a file
-        version in two batches contributes its lines to both."""
-        files = self._small(self.files.select("batch_id", "file_id", "file_path"))
+        """The lines of every ledger batch with batch_id, file_id, file_path and
+        file_order; a file version in two batches contributes its lines to both."""
+        files = self._small(self.files.select("batch_id", "file_id", "file_path", "file_order"))
         return self.rows.select("file_id", *REQUIRED_RAW_COLUMNS).join(files, "file_id", "inner")
 
     @cached_property
@@ -161,13 +174,20 @@ class Curation:
         conflicts and the kept copy all read it; each prunes different columns, which
         would otherwise give three different plans that each rescan and reaggregate the
         lines."""
-        return C.key_payloads(self.norm).persist(StorageLevel.MEMORY_AND_DISK)
+        return C.key_payloads(self.norm, order="file_order").persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def summary(self) -> DataFrame:
         """Per-key summary, kept once computed: conflicts (and through them the batch
         decision) and the deduplicated Silver rows both read it."""
-        return C.key_summary(self.payloads).persist(StorageLevel.MEMORY_AND_DISK)
+        return C.key_summary(self.payloads, order="file_order").persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def deduplicated(self) -> DataFrame:
+        """One row per (batch, raw customerID) with the kept copy's values and its file."""
+        kept = C.deduplicated(self.summary)
+        paths = self.files.select("file_order", F.col("file_path").alias("source_file")).distinct()
+        return kept.join(self._small(paths), "file_order", "inner").drop("file_order")
 
     @cached_property
     def conflicts(self) -> DataFrame:
@@ -185,8 +205,7 @@ class Curation:
     @cached_property
     def silver(self) -> DataFrame:
         accepted = self._small(self.status.filter("passed").select("batch_id", "job_run_id", "ingested_ts"))
-        kept = C.deduplicated(self.summary)
-        return kept.join(accepted, "batch_id", "inner").select(
+        return self.deduplicated.join(accepted, "batch_id", "inner").select(
             "customerID",
             "SeniorCitizen",
             "tenure",
@@ -210,7 +229,8 @@ class Curation:
         accepted batch all copies of a key agree, so a kept row has a NULL field exactly
         when some line of the batch has one; the line count comes from the status."""
         clean = self.status.filter("passed AND null_flag_lines = 0").select(F.col("batch_id").alias("_batch_id"))
-        return gold_features(self.silver.join(self._small(clean), "_batch_id", "left_semi"))
+        gold = gold_features(self.silver.join(self._small(clean), "_batch_id", "left_semi"))
+        return gold.persist(StorageLevel.MEMORY_AND_DISK)
 
     def gold_of(self, environment: str | None = None, input_role: str | None = None) -> DataFrame:
         """Gold rows of batches whose ledger entries carry this environment and role."""

@@ -41,6 +41,10 @@ def _assembled(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     return vec.transform(df.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double").alias("label")))
 
 
+def _fit_partitions(rows: int, rows_per_partition: int = 1_000_000, minimum: int = 4) -> int:
+    return max(minimum, -(-rows // rows_per_partition))
+
+
 def train_logistic(
     train: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -49,9 +53,12 @@ def train_logistic(
     max_iter: int = 1000,
     tol: float = 1e-12,
 ) -> LogisticFit:
-    """Fit the L2 logistic regression; ``train`` is already standardised."""
-    data = _assembled(train, features, label).cache()
-    n = data.count()
+    """Fit the L2 logistic regression; ``train`` is already standardised.
+
+    Each optimiser iteration is one distributed aggregation, so the input is sized to
+    about a million rows per partition (at least four) to keep per-task overhead low."""
+    n = train.count()
+    data = _assembled(train.repartition(_fit_partitions(n)), features, label).cache()
     if n == 0:
         raise ValueError("cannot fit a logistic model on an empty train split")
     lr = LogisticRegression(
@@ -88,9 +95,7 @@ def train_boosted_trees(
 
     Spark runs a few jobs per tree, so per-job overhead dominates on small inputs; the
     input is sized to about a million rows per partition (at least four)."""
-    n = train.count()
-    parts = max(4, -(-n // 1_000_000))
-    data = _assembled(train.repartition(parts), features, label).cache()
+    data = _assembled(train.repartition(_fit_partitions(train.count())), features, label).cache()
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol="label",

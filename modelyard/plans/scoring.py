@@ -148,6 +148,14 @@ def scored_scoring_batches(
     return preds, cur
 
 
+def scoring_version(spark: SparkSession, path: str, environment: str = "prod", model_name: str | None = None,
+                    alias: str = "production") -> tuple[str, str, str]:
+    """(model_name, model_version, model_run_id) that scoring of an environment uses."""
+    model_name = model_name or model_name_for(environment)
+    version, run_id = resolve_alias(Tables(spark, path).alias_events, model_name, alias)
+    return model_name, version, run_id
+
+
 def score_batch(
     spark: SparkSession, path: str, environment: str = "prod", model_name: str | None = None,
     alias: str = "production", threshold: float = 0.5,
