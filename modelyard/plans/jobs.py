@@ -294,6 +294,25 @@ def _save_winner(lake: Lake, res, run_id: str, config: TrainingConfig) -> None:
         ).write.mode("overwrite").parquet(path)
 
 
+def register_winners(
+    lake: Lake, limits: ReleaseLimits = ReleaseLimits(), now: dt.datetime | None = None
+) -> DataFrame:
+    """Register every gated winner of the tracking history that has no version yet: one
+    metrics record each (failed ones included), a candidate alias event for every new
+    version and a staging event only for those that passed. Records are written first,
+    then read back, so the alias events never point at an unwritten record."""
+    now = now or _now()
+    records = R.model_metrics_records(
+        lake.read_history("training_runs"), lake.read_history("model_metrics"), lake.read_history("alias_events"),
+        now, limits,
+    )
+    staged = _materialize(lake, records, "registrations", "all", f"run-{now.strftime('%Y%m%dT%H%M%S%f')}")
+    if staged.limit(1).count():
+        lake.append_history(staged, "model_metrics")
+        lake.append_history(R.registration_events(staged, now), "alias_events")
+    return staged
+
+
 # -- scoring and monitoring ----------------------------------------------------------------
 
 

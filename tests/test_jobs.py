@@ -139,3 +139,17 @@ def test_monitoring_appends_before_failing(spark, lake):
     assert preds is not None and preds.count() == 6
     assert report.stage == "monitor" and "breached" in report.reason
     assert lake.read_history("monitoring_metrics").count() == 6
+
+
+def test_register_winners_records_and_moves_aliases(spark, sf01):
+    from modelyard.plans import registry as reports
+    from modelyard.plans.runs import lake_over
+
+    lake = lake_over(spark, sf01, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    before = lake.read_history("alias_events").count()
+    got = J.register_winners(lake, now=T0).drop("registered_ts")
+    want = reports.model_metrics_record(spark, sf01, T0).drop("registered_ts")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    n, passed = got.count(), got.filter("gate_passed").count()
+    assert lake.read_history("alias_events").count() == before + n + passed
+    assert J.register_winners(lake, now=T0 + dt.timedelta(days=1)).count() == 0
