@@ -18,7 +18,7 @@ from modelyard.functions.features import bucketize, guarded_ratio, indicator_col
 from modelyard.operators import contract as C
 from modelyard.operators.ledger import batch_attributes, batch_files
 from modelyard.operators.sizing import DEFAULT_BROADCAST_ROWS
-from modelyard.spec import FEATURES, FLAG_SPECS, LABEL, REQUIRED_RAW_COLUMNS
+from modelyard.spec import FLAG_SPECS, LABEL, REQUIRED_RAW_COLUMNS
 
 SILVER_COLUMNS = (
     "customerID",
@@ -74,19 +74,6 @@ def gold_features(silver: DataFrame) -> DataFrame:
     )
 
 
-def null_feature_batches(silver: DataFrame, batch_col: str = "_batch_id") -> DataFrame:
-    """Batches where a flag source field or a numeric feature input is NULL."""
-    any_null = F.lit(False)
-    for c in (*FLAG_SOURCES, "SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"):
-        any_null = any_null | F.col(c).isNull()
-    return silver.filter(any_null).select(batch_col).distinct()
-
-
-def accepted_gold(silver: DataFrame, batch_col: str = "_batch_id") -> DataFrame:
-    """Gold rows of the Silver batches with no NULL feature; others are rejected whole."""
-    return gold_features(silver.join(null_feature_batches(silver, batch_col), batch_col, "left_anti"))
-
-
 class Curation:
     """Lazy Silver/Gold plan over all batches named in the ledger."""
 
@@ -245,6 +232,3 @@ class Curation:
     def gold_batch(self, batch_id: str) -> DataFrame:
         return self.gold.filter(F.col("_batch_id") == batch_id)
 
-
-def feature_columns() -> tuple[str, ...]:
-    return FEATURES

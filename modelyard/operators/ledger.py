@@ -2,9 +2,10 @@
 are new, which were replaced in place, and which were recorded twice.
 
 A file version is (path, modification time, size). The ledger and the listing are
-file-level tables, far smaller than the lines; the joins between them and the lines are
-left to adaptive execution, which broadcasts the file side when its measured size is
-small and otherwise shuffles (splitting a skewed file's partition).
+file-level tables, far smaller than the lines. Joins among them are left to adaptive
+execution; the join of their result with the lines broadcasts it only behind a row-count
+check (see :class:`~modelyard.operators.curation.Curation`) and otherwise shuffles, with
+adaptive execution splitting a skewed file's partition.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.sources.landing import FILE_IDENTITY, file_line_counts
-from modelyard.spec import REQUIRED_RAW_COLUMNS
 
 LEDGER_IDENTITY = ("source_file", "source_modified_ts", "source_size")
 LEDGER_COLUMNS = (*LEDGER_IDENTITY, "environment", "input_role", "batch_id", "job_run_id", "ingested_ts")
@@ -49,14 +49,6 @@ def batch_attributes(ledger: DataFrame) -> DataFrame:
     )
 
 
-def batch_lines(landed: DataFrame, rows: DataFrame, ledger: DataFrame, raw_columns=REQUIRED_RAW_COLUMNS) -> DataFrame:
-    """The lines of every ledger batch, each with its batch_id, file_id and file_path.
-
-    A file version in two batches contributes its lines to both."""
-    files = batch_files(landed, ledger).select("batch_id", "file_id", "file_path")
-    return rows.select("file_id", *raw_columns).join(files, "file_id", "inner")
-
-
 def files_with_lines(landed: DataFrame, rows: DataFrame) -> DataFrame:
     """Listed file versions that have at least one line."""
     return landed.join(file_line_counts(rows).select("file_id"), "file_id", "left_semi")

@@ -62,7 +62,6 @@ def promote_model(
 ) -> DataFrame:
     """Promotion rows for a request on every model with a staging alias (version =
     staging). Refused requests give no row; :func:`promotion_outcomes` says why."""
-    t = Tables(spark, path)
     checked = promotion_outcomes(spark, path, approved_by, confirm)
     return R.promotion_rows(checked, promoted_ts or dt.datetime.now(dt.timezone.utc))
 
