@@ -86,6 +86,25 @@ def file_header_check(landed: DataFrame, required: Sequence[str] = REQUIRED_RAW_
     )
 
 
+def _zero_byte_files(spark: SparkSession, path: str) -> DataFrame:
+    """Zero-byte files under ``path``, which file scans skip but the listing must keep.
+
+    Uses the file system's recursive listing (file metadata only, as Spark's own file
+    index does) and keeps just the empty files."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    empty = []
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        st = it.next()
+        if st.getLen() == 0 and not st.getPath().getName().startswith((".", "_")):
+            empty.append((st.getPath().toString(), st.getModificationTime()))
+    return spark.createDataFrame(empty, "file_path string, mtime bigint").select(
+        "file_path", F.timestamp_millis("mtime").alias("modified_ts"), F.lit(0).cast("bigint").alias("size_bytes")
+    )
+
+
 def read_csv_landing(
     spark: SparkSession,
     path: str,
@@ -95,62 +114,55 @@ def read_csv_landing(
 ) -> tuple[DataFrame, DataFrame]:
     """Build ``(landed_files, customer_rows)`` from headered CSV files under ``path``.
 
-    Every field is read as text with white space kept and no type inference. Spark maps
-    CSV columns by position using one header, so files are grouped by their header line
-    and each group is read with its own names; fields are then matched by name, and a
-    column a file lacks is NULL. The number of distinct headers is small (one per export
-    layout), so the union has few branches.
+    One text scan reads every line with its file's identity. A file's header is its
+    first line; every other non-empty line is parsed with ``from_csv`` against the
+    column names of its own file's header, so a file with reordered columns maps by name
+    (Spark's CSV reader would apply one header to all files by position). Fields are
+    text: white space is kept, an empty field is NULL and a column a file lacks is NULL.
+    Only the distinct header layouts (a handful of export formats) reach the driver.
+    Lines with embedded line breaks inside quotes are not supported.
     """
-    text = spark.read.text(path).select(
-        "value",
+    ident = [
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_ts"),
         F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_block_start").alias("block_start"),
+    ]
+    text = spark.read.text(path).select(
+        "value", *ident, F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("pos"),
     )
-    first_lines = (
+    firsts = (
         text.filter(F.col("block_start") == 0)
         .groupBy(*FILE_IDENTITY)
-        .agg(F.min_by("value", "pos").alias("header"))
+        .agg(F.min(F.struct("pos", "value")).alias("first"))
+        .select(*FILE_IDENTITY, F.col("first.pos").alias("header_pos"), F.col("first.value").alias("header"))
+    )
+    files = (
+        spark.read.format("binaryFile").load(path)
+        .select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_ts"),
+                F.col("length").alias("size_bytes"))
+        .unionByName(_zero_byte_files(spark, path))
     )
     listing = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.col("path").alias("file_path"),
-            F.col("modificationTime").alias("modified_ts"),
-            F.col("length").alias("size_bytes"),
-        )
-        .join(first_lines, list(FILE_IDENTITY), "left")
+        files.join(firsts, list(FILE_IDENTITY), "left")
         .withColumn("file_id", F.xxhash64(*FILE_IDENTITY))
-        .withColumn("input_role", F.lit(input_role))
-        .withColumn("environment", F.lit(environment))
+        .select("file_id", *FILE_IDENTITY, F.lit(input_role).alias("input_role"),
+                F.lit(environment).alias("environment"), "header", "header_pos")
     )
-    layouts = [r["header"] for r in listing.select("header").distinct().collect() if r["header"]]
-    parts = []
-    for header in layouts:
-        paths = [r["file_path"] for r in listing.filter(F.col("header") == header).select("file_path").collect()]
+    layouts = sorted(r["header"] for r in firsts.select("header").distinct().collect() if r["header"])
+    lines = text.join(listing.select("file_id", *FILE_IDENTITY, "header", "header_pos"), list(FILE_IDENTITY), "inner")
+    lines = lines.filter((F.col("pos") != F.col("header_pos")) & (F.col("value") != ""))
+    options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = {}
+    for i, header in enumerate(layouts):
         names = header.split(",")
-        df = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .schema(", ".join(f"`{n}` string" for n in names))
-            .option("enforceSchema", False)
-            .csv(paths)
-            .withColumn("_path", F.col("_metadata.file_path"))
-            .withColumn("_mtime", F.col("_metadata.file_modification_time"))
-            .withColumn("_size", F.col("_metadata.file_size"))
-        )
-        parts.append(
-            df.select(
-                F.xxhash64("_path", "_mtime", "_size").alias("file_id"),
-                *[(F.col(f"`{c}`") if c in names else F.lit(None).cast("string")).alias(c) for c in raw_columns],
-            )
-        )
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return listing.select("file_id", *FILE_IDENTITY, "input_role", "environment", "header"), rows
+        ddl = ", ".join(f"`_c{j}` string" for j in range(len(names)))
+        parsed[header] = (i, names, F.when(F.col("header") == header, F.from_csv("value", ddl, options)))
+    fields = {}
+    for c in raw_columns:
+        picks = [
+            expr[f"_c{names.index(c)}"] for (i, names, expr) in parsed.values() if c in names
+        ]
+        fields[c] = F.coalesce(*picks) if len(picks) > 1 else (picks[0] if picks else F.lit(None).cast("string"))
+    rows = lines.select("file_id", *[fields[c].alias(c) for c in raw_columns])
+    return listing.drop("header_pos"), rows
