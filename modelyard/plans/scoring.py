@@ -88,8 +88,10 @@ def score(
     gold_version: int = 0,
     scored_ts: dt.datetime | None = None,
     features=FEATURES,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Predictions with full lineage for Gold rows of any number of batches."""
+    """Predictions with full lineage for Gold rows of any number of batches; ``keep``
+    carries extra Gold columns through (after the lineage) so reports need no join back."""
     if coeffs is None:
         raise ScoringError(f"{model_name} version {model_version} (run {model_run_id}) has no logistic weights")
     scored_ts = scored_ts or dt.datetime.now(dt.timezone.utc)
@@ -100,6 +102,7 @@ def score(
         LABEL,
         "_batch_id",
         "_job_run_id",
+        *keep,
     ).select(
         KEY,
         PROBABILITY,
@@ -115,6 +118,7 @@ def score(
         F.lit(model_run_id).alias("_model_run_id"),
         F.lit(gold_version).cast("bigint").alias("_gold_version"),
         F.lit(float(threshold)).alias("_decision_threshold"),
+        *keep,
     )
 
 
@@ -126,6 +130,7 @@ def scored_scoring_batches(
     alias: str = "production",
     threshold: float = 0.5,
     scored_ts: dt.datetime | None = None,
+    keep: tuple[str, ...] = (),
 ) -> tuple[DataFrame, Curation]:
     """Score every accepted scoring Gold batch of an environment (pure, no writes)."""
     model_name = model_name or model_name_for(environment)
@@ -144,6 +149,7 @@ def scored_scoring_batches(
         model_run_id=run_id,
         threshold=threshold,
         scored_ts=scored_ts,
+        keep=keep,
     )
     return preds, cur
 
@@ -218,9 +224,7 @@ def threshold_sweep(spark: SparkSession, path: str) -> DataFrame:
 
 def segment_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Quality per (scored batch, tenure bucket)."""
-    preds, cur = scored_scoring_batches(spark, path)
-    buckets = cur.gold.select("_batch_id", KEY, "tenure_bucket")
-    seg = preds.join(buckets, ["_batch_id", KEY], "inner")
+    seg, _ = scored_scoring_batches(spark, path, keep=("tenure_bucket",))
     group = ["_batch_id", "tenure_bucket"]
     basic = seg.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
