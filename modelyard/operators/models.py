@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.features import logistic_probability
+from modelyard.sources.lake import ensure_checkpoint_dir
 from modelyard.spec import FEATURES, LABEL, PROBABILITY
 
 
@@ -94,7 +95,11 @@ def train_boosted_trees(
     """Fit gradient-boosted classification trees on unscaled features.
 
     Spark runs a few jobs per tree, so per-job overhead dominates on small inputs; the
-    input is sized to about a million rows per partition (at least four)."""
+    input is sized to about a million rows per partition (at least four). Each tree adds
+    a step to the lineage of the running predictions, so they are checkpointed every ten
+    trees to the session's checkpoint directory (set to a folder under the shared root
+    when the session has none); without that, a few hundred trees overflow the stack."""
+    ensure_checkpoint_dir(train.sparkSession)
     data = _assembled(train.repartition(_fit_partitions(train.count())), features, label).cache()
     gbt = GBTClassifier(
         featuresCol="features",
@@ -105,7 +110,7 @@ def train_boosted_trees(
         seed=seed,
         lossType="logistic",
         cacheNodeIds=False,
-        checkpointInterval=-1,
+        checkpointInterval=10,
     )
     model = gbt.fit(data)
     data.unpersist()

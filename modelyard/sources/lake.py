@@ -40,6 +40,15 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory; when none is set, a ``checkpoints`` folder
+    under the warehouse directory is set and returned."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+    return sc.getCheckpointDir()
+
+
 def new_workspace(spark: SparkSession, prefix: str = "modelyard") -> str:
     """A fresh, uniquely named folder under :func:`shared_root`."""
     return f"{shared_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
