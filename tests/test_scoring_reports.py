@@ -128,3 +128,18 @@ def test_logistic_fit_matches_newton(spark, sf01):
             assert abs(a - b) <= 1e-6
         else:
             assert math.isclose(a, b, rel_tol=1e-6)
+
+
+def test_boosted_trees_laws(spark, sf01):
+    """200 trees fit without overflowing the lineage; probabilities are in [0, 1], equal
+    features give equal probabilities, and validation ROC-AUC is at least 0.70."""
+    out = training.train_boosted_trees_report(spark, sf01)
+    pdf = out.toPandas()
+    assert len(pdf) > 0 and pdf["churn_probability"].between(0.0, 1.0).all()
+    auc = curves.ranking_metrics(out.withColumn("g", F.lit(1)), ["g"], "churn_probability", "churn_label")
+    assert auc.collect()[0]["roc_auc"] >= 0.70
+    split = training.standardize_features_report(spark, sf01).filter("split = 'validation'").select("customerID")
+    gold = training._gold_of_batch(spark, sf01, training.EXAMPLE_TRAINING_BATCH).join(split, "customerID")
+    joined = gold.join(out, ["customerID"]).groupBy(*FEATURES).agg(
+        F.countDistinct("churn_probability").alias("k"))
+    assert joined.filter("k > 1").count() == 0
