@@ -235,3 +235,15 @@ def threshold_sweep(
         f1.alias("f1"),
         ((F.col("tp") + F.col("fp")) / F.col("rows").cast("double")).alias("positive_rate"),
     )
+
+
+def calibration(df: DataFrame, group: Sequence[str], probability: str, label: str, bins: int = 10) -> DataFrame:
+    """Predicted against observed positive rate per probability bin: bin k holds
+    probabilities in [k/bins, (k+1)/bins), the top bin also 1.0. One grouped aggregate."""
+    p = F.col(probability)
+    b = F.least(F.floor(p * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    return df.groupBy(*group, b.alias("decile")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(p).alias("mean_probability"),
+        F.avg(F.col(label).cast("double")).alias("churn_rate"),
+    )

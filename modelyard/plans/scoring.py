@@ -222,6 +222,14 @@ def threshold_sweep(spark: SparkSession, path: str) -> DataFrame:
     return curves.threshold_sweep(score_batch(spark, path), ["_batch_id"], PROBABILITY, LABEL, SWEEP_THRESHOLDS)
 
 
+def calibration_by_decile(spark: SparkSession, path: str) -> DataFrame:
+    """Mean predicted probability against observed churn rate per probability decile of
+    every scored batch: whether scores can be read as probabilities."""
+    return curves.calibration(score_batch(spark, path), ["_batch_id"], PROBABILITY, LABEL).select(
+        "_batch_id", "decile", "n", "mean_probability", "churn_rate"
+    )
+
+
 def segment_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Quality per (scored batch, tenure bucket)."""
     seg, _ = scored_scoring_batches(spark, path, keep=("tenure_bucket",))

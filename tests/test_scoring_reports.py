@@ -143,3 +143,18 @@ def test_boosted_trees_laws(spark, sf01):
     joined = gold.join(out, ["customerID"]).groupBy(*FEATURES).agg(
         F.countDistinct("churn_probability").alias("k"))
     assert joined.filter("k > 1").count() == 0
+
+
+def test_calibration_matches_pandas(dev_preds):
+    preds, _, pdf = dev_preds
+    got = {(r["_batch_id"], r["decile"]): r for r in
+           curves.calibration(preds, ["_batch_id"], "churn_probability", "churn_label").collect()}
+    pdf = pdf.assign(decile=np.minimum(np.floor(pdf["churn_probability"] * 10), 9).astype(int))
+    want = pdf.groupby(["_batch_id", "decile"]).agg(
+        n=("churn_label", "size"), mean_probability=("churn_probability", "mean"), churn_rate=("churn_label", "mean"))
+    assert len(got) == len(want)
+    for (batch, decile), w in want.iterrows():
+        r = got[(batch, decile)]
+        assert r["n"] == w["n"]
+        assert r["mean_probability"] == pytest.approx(w["mean_probability"], rel=1e-12)
+        assert r["churn_rate"] == pytest.approx(w["churn_rate"], rel=1e-12)
