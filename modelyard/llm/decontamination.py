@@ -72,7 +72,8 @@ class Phrases:
             for row, (a, b) in enumerate(zip(*(np.searchsorted(start, x) for x in (offsets[:-1], offsets[1:])))):
                 own = hashes[a:b].tolist()
                 for i in range(max(1, len(own) - width + 1) if own else 0):
-                    held.setdefault(tuple(own[i:i + width]), set()).add(items[first + row][0])
+                    ids = held.setdefault(tuple(own[i:i + width]), set())
+                    ids.update(filter(None, items[first + row][:1]))
         vocabulary = np.array(sorted(words), np.uint64)
         windows = np.zeros((len(held), width), np.int64)
         for row, window in enumerate(held):

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm import decontamination, language_id, mixture, near_duplicates, quality_rules, secret_scan, toxicity
+from modelyard.llm import decontamination, language_id, mixture, near_duplicates, page_text, pseudonyms, quality_rules, secret_scan, toxicity
 from modelyard.llm.held_out import is_held_out
 from modelyard.sources.tables import read_table
 
@@ -71,3 +71,14 @@ def document_language(spark: SparkSession, path: str) -> DataFrame:
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """Quality counts of each document and whether fixed limits and proven cutoffs keep it."""
     return quality_rules.quality_verdicts(read_table(spark, path, "documents"), read_table(spark, path, "labels"))
+
+
+def page_main_text(spark: SparkSession, path: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.main_text(read_table(spark, path, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pseudonymous_documents(spark: SparkSession, path: str, key: bytes = b"replace this key in production") -> DataFrame:
+    """Each document with personal numbers, dates and addresses replaced by pseudonyms."""
+    done = pseudonyms.pseudonymised(read_table(spark, path, "documents"), key)
+    return done.select("row.doc_id", F.col("pseudonymous").alias("text"), "n_replaced")
