@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from modelyard.spec import CONTRACT_DOMAIN
 
-# Optional minus sign and digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+# Optional minus sign and digits. "\z" is the end of the text; "$" would allow a line break before it.
+INTEGER_TEXT = r"^-?[0-9]+\z"
 # Optional minus sign and digits with at most one decimal point.
-DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -1,8 +1,10 @@
-"""Silver and Gold over every ledger batch at once.
+"""Silver and Gold over the ledger batches that a report needs.
 
-:class:`Curation` wires the contract operators together so that reports, jobs and
-metrics share one lazy plan: batch lines -> normalised values -> two-level key
-aggregation -> batch status -> accepted Silver rows -> Gold features.
+:class:`Curation` wires the contract operators together: batch lines -> normalised values
+-> two-level key aggregation -> batch status -> accepted Silver rows -> Gold features.
+:meth:`Curation.only` narrows the ledger first, so that lines of other batches are never
+joined. What several steps read is written once per curation to the shared folder; nothing
+is kept for the session, so a new report sees new data.
 """
 
 from __future__ import annotations
@@ -10,14 +12,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.features import bucketize, guarded_ratio, indicator_columns, rounded_delta
 from modelyard.operators import contract as C
 from modelyard.operators.ledger import batch_attributes, batch_files
-from modelyard.operators.sizing import DEFAULT_BROADCAST_ROWS
+from modelyard.sources.lake import stored
 from modelyard.spec import FLAG_SPECS, LABEL, REQUIRED_RAW_COLUMNS
 
 SILVER_COLUMNS = (
@@ -75,7 +76,7 @@ def gold_features(silver: DataFrame) -> DataFrame:
 
 
 class Curation:
-    """Lazy Silver/Gold plan over all batches named in the ledger."""
+    """Silver/Gold plan over all batches named in the ledger."""
 
     def __init__(
         self,
@@ -88,19 +89,16 @@ class Curation:
         self.rows = rows
         self.ledger = ledger
         self.required = tuple(required)
-        self.broadcast_rows = DEFAULT_BROADCAST_ROWS
 
-    @cached_property
-    def small_batches(self) -> bool:
-        """Whether file- and batch-level tables may be broadcast. They have at most one row
-        per ledger entry, and the ledger's row count is read from Parquet footers; past the
-        bound they are joined by shuffling both sides instead."""
-        if self.ledger is None:
-            return False
-        return self.ledger.count() <= self.broadcast_rows and self.landed.count() <= self.broadcast_rows
-
-    def _small(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.small_batches else df
+    def only(self, environment: str | None = None, input_role: str | None = None, batch_id: str | None = None) -> "Curation":
+        """The same over the batches with a ledger entry that matches. A batch keeps all of
+        its entries, so its files and attributes don't change."""
+        entries = self.ledger
+        for column, value in (("environment", environment), ("input_role", input_role), ("batch_id", batch_id)):
+            if value is not None:
+                entries = entries.filter(F.col(column) == value)
+        ledger = self.ledger.join(entries.select("batch_id").distinct(), "batch_id", "left_semi").select(*self.ledger.columns)
+        return Curation(self.landed, self.rows, ledger, self.required)
 
     @classmethod
     def from_bronze(
@@ -127,25 +125,20 @@ class Curation:
     @cached_property
     def files(self) -> DataFrame:
         """(batch_id, file_id, file_path, file_order) of every listed file version in a
-        ledger batch. ``file_order`` orders files as their paths do: a dense integer rank
-        when the file table is within the broadcast bound (the rank is a window over at
-        most that many paths), else the path itself."""
+        ledger batch. ``file_order`` is a number that orders files as their paths do; it
+        comes from a distributed sort. The table is stored, so that joins with the lines
+        are planned by its real size."""
         files = batch_files(self.landed, self.ledger)
-        if not self.small_batches:
-            return files.withColumn("file_order", F.col("file_path"))
-        ranks = (
-            files.select("file_path")
-            .distinct()
-            .withColumn("file_order", F.dense_rank().over(Window.orderBy("file_path")))
+        order = files.select("file_path").distinct().orderBy("file_path").select(
+            "file_path", F.monotonically_increasing_id().alias("file_order")
         )
-        return files.join(F.broadcast(ranks), "file_path", "inner")
+        return stored(files.join(order, "file_path").select("batch_id", "file_id", "file_path", "file_order"))
 
     @cached_property
     def lines(self) -> DataFrame:
         """The lines of every ledger batch with batch_id, file_id, file_path and
         file_order; a file version in two batches contributes its lines to both."""
-        files = self._small(self.files.select("batch_id", "file_id", "file_path", "file_order"))
-        return self.rows.select("file_id", *REQUIRED_RAW_COLUMNS).join(files, "file_id", "inner")
+        return self.rows.select("file_id", *REQUIRED_RAW_COLUMNS).join(self.files, "file_id", "inner")
 
     @cached_property
     def norm(self) -> DataFrame:
@@ -157,24 +150,20 @@ class Curation:
 
     @cached_property
     def payloads(self) -> DataFrame:
-        """The key-payload table, kept (memory, then disk) once computed. Rule counts,
-        conflicts and the kept copy all read it; each prunes different columns, which
-        would otherwise give three different plans that each rescan and reaggregate the
-        lines."""
-        return C.key_payloads(self.norm, order="file_order").persist(StorageLevel.MEMORY_AND_DISK)
+        """The key-payload table. Rule counts, conflicts and the kept copy all read it; it is
+        stored, as each would otherwise scan and aggregate the lines again."""
+        return stored(C.key_payloads(self.norm, order="file_order"))
 
     @cached_property
     def summary(self) -> DataFrame:
-        """Per-key summary, kept once computed: conflicts (and through them the batch
-        decision) and the deduplicated Silver rows both read it."""
-        return C.key_summary(self.payloads, order="file_order").persist(StorageLevel.MEMORY_AND_DISK)
+        """Per-key summary: conflicts and the deduplicated Silver rows both read it."""
+        return C.key_summary(self.payloads, order="file_order")
 
     @cached_property
     def deduplicated(self) -> DataFrame:
         """One row per (batch, raw customerID) with the kept copy's values and its file."""
-        kept = C.deduplicated(self.summary)
         paths = self.files.select("file_order", F.col("file_path").alias("source_file")).distinct()
-        return kept.join(self._small(paths), "file_order", "inner").drop("file_order")
+        return C.deduplicated(self.summary).join(paths, "file_order", "inner").drop("file_order")
 
     @cached_property
     def conflicts(self) -> DataFrame:
@@ -182,16 +171,19 @@ class Curation:
 
     @cached_property
     def status(self) -> DataFrame:
-        return C.batch_status(
-            self.attributes,
-            C.rule_counts_from_payloads(self.payloads),
-            C.schema_failures(self.landed, self.files, self.required),
-            self.conflicts,
+        """One row per batch: what its checks counted and whether it is accepted."""
+        return stored(
+            C.batch_status(
+                self.attributes,
+                C.rule_counts_from_payloads(self.payloads),
+                C.schema_failures(self.landed, self.files, self.required),
+                self.conflicts,
+            )
         )
 
     @cached_property
     def silver(self) -> DataFrame:
-        accepted = self._small(self.status.filter("passed").select("batch_id", "job_run_id", "ingested_ts"))
+        accepted = self.status.filter("passed").select("batch_id", "job_run_id", "ingested_ts")
         return self.deduplicated.join(accepted, "batch_id", "inner").select(
             "customerID",
             "SeniorCitizen",
@@ -216,19 +208,4 @@ class Curation:
         accepted batch all copies of a key agree, so a kept row has a NULL field exactly
         when some line of the batch has one; the line count comes from the status."""
         clean = self.status.filter("passed AND null_flag_lines = 0").select(F.col("batch_id").alias("_batch_id"))
-        gold = gold_features(self.silver.join(self._small(clean), "_batch_id", "left_semi"))
-        return gold.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def gold_of(self, environment: str | None = None, input_role: str | None = None) -> DataFrame:
-        """Gold rows of batches whose ledger entries carry this environment and role."""
-        attrs = self.ledger
-        if environment is not None:
-            attrs = attrs.filter(F.col("environment") == environment)
-        if input_role is not None:
-            attrs = attrs.filter(F.col("input_role") == input_role)
-        scope = attrs.select(F.col("batch_id").alias("_batch_id")).distinct()
-        return self.gold.join(self._small(scope), "_batch_id", "left_semi")
-
-    def gold_batch(self, batch_id: str) -> DataFrame:
-        return self.gold.filter(F.col("_batch_id") == batch_id)
-
+        return stored(gold_features(self.silver.join(clean, "_batch_id", "left_semi")))

@@ -2,10 +2,8 @@
 are new, which were replaced in place, and which were recorded twice.
 
 A file version is (path, modification time, size). The ledger and the listing are
-file-level tables, far smaller than the lines. Joins among them are left to adaptive
-execution; the join of their result with the lines broadcasts it only behind a row-count
-check (see :class:`~modelyard.operators.curation.Curation`) and otherwise shuffles, with
-adaptive execution splitting a skewed file's partition.
+file-level tables, far smaller than the lines. All joins are left to the planner; where
+one shuffles the lines, adaptive execution splits a skewed file's partition.
 """
 
 from __future__ import annotations

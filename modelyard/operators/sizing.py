@@ -1,25 +1,11 @@
-"""Broadcast a side only when its size is known to be small.
-
-Derived tables are left to adaptive execution, which converts a sort-merge join to a
-broadcast join from the measured shuffle size at run time. Stored tables can be
-checked up front: a Parquet row count is answered from file footers.
-"""
+"""Broadcast a side only where its size has a fixed bound; every other join is left to the
+planner, which decides by the stored size or, at run time, by the measured one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows; otherwise return it
-    unchanged so the planner shuffles both sides. Use on scans of stored tables, where
-    the count is cheap, not on expensive derived plans."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose size has a fixed bound by construction (one row per

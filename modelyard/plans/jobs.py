@@ -164,7 +164,9 @@ def _materialize(lake: Lake, df: DataFrame, layer: str, environment: str, batch_
 def curate_batch(lake: Lake, environment: str, batch_id: str) -> Curation:
     bronze, _ = lake.read_batch("bronze", environment, batch_id)
     manifest, _ = lake.read_batch("bronze_manifest", environment, batch_id)
-    ledger = lake.read_history("ingestion_ledger", LEDGER_SCHEMA).filter(F.col("batch_id") == batch_id)
+    ledger = lake.read_history("ingestion_ledger", LEDGER_SCHEMA).filter(
+        (F.col("batch_id") == batch_id) & (F.col("environment") == environment)
+    )
     return Curation.from_bronze(bronze, manifest, batch_attributes(ledger))
 
 
@@ -355,7 +357,7 @@ def monitor_batch(
     """Record six monitoring rows for the newest predictions of a batch, then raise
     :class:`~modelyard.plans.monitoring.MonitoringBreach` naming every breached metric."""
     preds, _ = lake.read_batch("predictions", environment, batch_id)
-    lineage = preds.select("_model_name", "_model_version", "_gold_version", "_job_run_id").distinct().limit(2).collect()
+    lineage = preds.select(*M.LINEAGE).distinct().limit(2).collect()
     if len(lineage) != 1:
         raise StageFailed("monitor", f"predictions of {batch_id!r} carry {len(lineage)} lineages, expected one")
     model_name, version, gv = lineage[0]["_model_name"], lineage[0]["_model_version"], lineage[0]["_gold_version"]
@@ -368,10 +370,10 @@ def monitor_batch(
         raise StageFailed("monitor", f"{check['unmatched']} prediction(s) have no labelled Gold row")
     profile = drift.profile_of(lake.read_history("training_profiles"), model_name, version)
     shifts = drift.feature_shift(drift.feature_means(gold), profile)
-    rows = M.monitoring_rows(preds, gold, shifts, limits, now or _now())
-    lake.append_history(rows, "monitoring_metrics")
-    recorded = lake.read_history("monitoring_metrics").filter(F.col("batch_id") == batch_id)
-    breached = [r["metric"] for r in rows.filter(~F.col("passed")).select("metric").collect()]
+    rows = M.monitoring_rows(preds, shifts, limits, now or _now())
+    recorded = _materialize(lake, rows, "monitoring", environment, batch_id)
+    lake.append_history(recorded, "monitoring_metrics")
+    breached = [r["metric"] for r in recorded.filter(~F.col("passed")).select("metric").collect()]
     if breached:
         raise M.MonitoringBreach(f"batch {batch_id!r} breached: {', '.join(breached)}")
     return recorded

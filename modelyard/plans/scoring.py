@@ -136,11 +136,11 @@ def scored_scoring_batches(
     model_name = model_name or model_name_for(environment)
     validate_scoring(model_name, alias, threshold)
     t = Tables(spark, path)
-    cur = Curation(t.landed_files, t.customer_rows, t.ingestion_ledger)
+    cur = Curation(t.landed_files, t.customer_rows, t.ingestion_ledger).only(environment, "scoring")
     version, run_id = resolve_alias(t.alias_events, model_name, alias)
     coeffs = coefficients_of(t.training_runs, run_id)
     preds = score(
-        cur.gold_of(environment, "scoring"),
+        cur.gold,
         coeffs,
         environment=environment,
         model_name=model_name,
@@ -250,11 +250,13 @@ def _versions_scored(gold: DataFrame, versions: list[tuple[str, str, float, list
     a partial aggregate in the same stage."""
     if not versions:
         return gold.select(
+            "_batch_id",
+            LABEL,
             F.lit(None).cast("string").alias("model_version"),
             F.lit(None).cast("string").alias("model_run_id"),
             F.lit(None).cast("double").alias(PROBABILITY),
-            F.lit(None).cast("int").alias(LABEL),
-        ).limit(0)
+            F.lit(None).cast("int").alias(PREDICTION),
+        ).filter(F.lit(False))
     probs = F.array(
         *[
             F.struct(
@@ -272,7 +274,7 @@ def version_backtest(spark: SparkSession, path: str, model_name: str = "ml_prod.
     """Every registered version with coefficients scored on all pooled prod scoring Gold
     rows, side by side."""
     t = Tables(spark, path)
-    cur = Curation(t.landed_files, t.customer_rows, t.ingestion_ledger)
+    cur = Curation(t.landed_files, t.customer_rows, t.ingestion_ledger).only("prod", "scoring")
     recs = latest_records(t.model_metrics).filter(F.col("model_name") == model_name)
     coeff_rows = (
         recs.join(t.training_runs.select(F.col("run_id").alias("model_run_id"), "intercept", "weights"), "model_run_id")
@@ -284,7 +286,7 @@ def version_backtest(spark: SparkSession, path: str, model_name: str = "ml_prod.
     recorded = spark.createDataFrame(
         [(r["model_version"], r["test_roc_auc"]) for r in coeff_rows], "model_version string, test_roc_auc double"
     )
-    scored = _versions_scored(cur.gold_of("prod", "scoring"), versions)
+    scored = _versions_scored(cur.gold, versions)
     group = ["model_version", "model_run_id"]
     ranks = curves.ranking_metrics(scored, group, PROBABILITY, LABEL)
     f1 = curves.threshold_metrics(curves.confusion_counts(scored, group, PREDICTION, LABEL), group)
@@ -308,10 +310,10 @@ def champion_challenger_comparison(
 ) -> DataFrame:
     """Production (champion) against staging (challenger) on each scoring batch."""
     t = Tables(spark, path)
-    cur = Curation(t.landed_files, t.customer_rows, t.ingestion_ledger)
+    cur = Curation(t.landed_files, t.customer_rows, t.ingestion_ledger).only(environment, "scoring")
     champ_v, champ_run = resolve_alias(t.alias_events, model_name, "production")
     chall_v, chall_run = resolve_alias(t.alias_events, model_name, "staging")
-    gold = cur.gold_of(environment, "scoring")
+    gold = cur.gold
     versions = []
     for role, v, run in (("champion", champ_v, champ_run), ("challenger", chall_v, chall_run)):
         c = coefficients_of(t.training_runs, run)

@@ -34,10 +34,16 @@ def validate_batch_id(batch_id: str) -> str:
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder jobs may write to: the session's checkpoint directory, else its
-    warehouse directory. Neither is a machine-local temporary folder on a cluster."""
-    cp = spark.sparkContext.getCheckpointDir()
-    root = cp if cp else spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    warehouse directory. On a cluster a warehouse on the driver's own disk is refused,
+    because executors could not read what others wrote there."""
+    sc = spark.sparkContext
+    cp = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if cp:
+        return cp.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not sc.master.startswith("local") and re.match(r"(file:|/)", warehouse):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return warehouse.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -54,6 +60,14 @@ def new_workspace(spark: SparkSession, prefix: str = "modelyard") -> str:
     return f"{shared_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared folder and read back. Several readers then share
+    one computation, a lost executor costs a reread, and the planner knows the real size."""
+    path = new_workspace(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Lake:
     """Batch layers and history tables under one root directory."""
 

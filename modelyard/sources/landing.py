@@ -115,12 +115,12 @@ def read_csv_landing(
     """Build ``(landed_files, customer_rows)`` from headered CSV files under ``path``.
 
     One text scan reads every line with its file's identity. A file's header is its
-    first line; every other non-empty line is parsed with ``from_csv`` against the
-    column names of its own file's header, so a file with reordered columns maps by name
-    (Spark's CSV reader would apply one header to all files by position). Fields are
-    text: white space is kept, an empty field is NULL and a column a file lacks is NULL.
-    Only the distinct header layouts (a handful of export formats) reach the driver.
-    Lines with embedded line breaks inside quotes are not supported.
+    first line. Header and lines are split as CSV, quotes included, and every field is
+    found by its name's place in the header of its own file, so files may order their
+    columns differently. Fields are text: white space is kept, an empty field is NULL and
+    a column a file lacks is NULL. ``header`` lists the names without quotes. Only the
+    number of columns of the widest header reaches the driver. Lines with embedded line
+    breaks inside quotes are not supported.
     """
     ident = [
         F.col("_metadata.file_path").alias("file_path"),
@@ -137,6 +137,15 @@ def read_csv_landing(
         .agg(F.min(F.struct("pos", "value")).alias("first"))
         .select(*FILE_IDENTITY, F.col("first.pos").alias("header_pos"), F.col("first.value").alias("header"))
     )
+    commas = F.length("header") - F.length(F.replace("header", F.lit(","), F.lit("")))
+    width = (firsts.agg(F.max(commas)).first()[0] or 0) + 1
+    options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+    def split(line: str):
+        parts = F.from_csv(line, ", ".join(f"_c{j} string" for j in range(width)), options)
+        # Bound as a lambda variable, the parsed line is computed once for all of its fields.
+        return F.transform(F.array(parts), lambda p: F.array(*[p[f"_c{j}"] for j in range(width)]))[0]
+
     files = (
         spark.read.format("binaryFile").load(path)
         .select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_ts"),
@@ -146,23 +155,14 @@ def read_csv_landing(
     listing = (
         files.join(firsts, list(FILE_IDENTITY), "left")
         .withColumn("file_id", F.xxhash64(*FILE_IDENTITY))
+        .withColumn("names", F.when(F.col("header").isNotNull(), F.filter(split("header"), lambda n: n.isNotNull())))
         .select("file_id", *FILE_IDENTITY, F.lit(input_role).alias("input_role"),
-                F.lit(environment).alias("environment"), "header", "header_pos")
+                F.lit(environment).alias("environment"), F.array_join("names", ",").alias("header"), "names", "header_pos")
     )
-    layouts = sorted(r["header"] for r in firsts.select("header").distinct().collect() if r["header"])
-    lines = text.join(listing.select("file_id", *FILE_IDENTITY, "header", "header_pos"), list(FILE_IDENTITY), "inner")
+    lines = text.join(listing.select("file_id", *FILE_IDENTITY, "names", "header_pos"), list(FILE_IDENTITY), "inner")
     lines = lines.filter((F.col("pos") != F.col("header_pos")) & (F.col("value") != ""))
-    options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    parsed = {}
-    for i, header in enumerate(layouts):
-        names = header.split(",")
-        ddl = ", ".join(f"`_c{j}` string" for j in range(len(names)))
-        parsed[header] = (i, names, F.when(F.col("header") == header, F.from_csv("value", ddl, options)))
-    fields = {}
-    for c in raw_columns:
-        picks = [
-            expr[f"_c{names.index(c)}"] for (i, names, expr) in parsed.values() if c in names
-        ]
-        fields[c] = F.coalesce(*picks) if len(picks) > 1 else (picks[0] if picks else F.lit(None).cast("string"))
-    rows = lines.select("file_id", *[fields[c].alias(c) for c in raw_columns])
-    return listing.drop("header_pos"), rows
+    fields = lines.select("file_id", "names", split("value").alias("fields"))
+    rows = fields.select(
+        "file_id", *[F.get("fields", F.array_position("names", c).cast("int") - 1).alias(c) for c in raw_columns]
+    )
+    return listing.drop("header_pos", "names"), rows

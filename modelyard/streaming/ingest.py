@@ -2,8 +2,9 @@
 
 The stream carries file announcements (rows shaped like ``landed_files``). Each
 micro-batch keeps the versions not yet recorded in the ledger for their environment
-and role, writes their lines as Bronze batch ``stream-<epoch>`` and appends the ledger
-rows. Progress is the query's checkpoint plus the ledger: a micro-batch replayed after
+and role, writes their lines as Bronze batch ``stream-<stream id>-<epoch>`` and appends the
+ledger rows. The stream id lives in the checkpoint, so a restart goes on with its own
+batches and a new checkpoint never touches those of another. Progress is the query's checkpoint plus the ledger: a micro-batch replayed after
 a crash excludes only versions recorded under *other* batches, so it rewrites the same
 rows as a new version of the same batch and appends no ledger row twice. Late files
 (old modification time, announced after newer ones) are taken like any other; a file
@@ -13,13 +14,14 @@ replaced in place is a new version and is taken again.
 from __future__ import annotations
 
 import datetime as dt
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.operators.ledger import LEDGER_COLUMNS, ledger_entries, not_yet_recorded
-from modelyard.sources.landing import FILE_IDENTITY, file_line_counts
+from modelyard.sources.landing import FILE_IDENTITY
 from modelyard.sources.lake import Lake
 from modelyard.spec import REQUIRED_RAW_COLUMNS
 
@@ -34,9 +36,10 @@ def _ledger_schema():
     return LEDGER_SCHEMA
 
 
-def process_announcements(lake: Lake, announced: DataFrame, rows: DataFrame, epoch_id: int) -> int:
-    """Ingest one micro-batch of file announcements; returns the ledger rows added."""
-    batch_id = f"stream-{epoch_id}"
+def process_announcements(lake: Lake, announced: DataFrame, rows: DataFrame, epoch_id: int, stream_id: str) -> int:
+    """Ingest one micro-batch of file announcements; returns the ledger rows added. Only the
+    lines of announced files are read, once."""
+    batch_id = f"stream-{stream_id}-{epoch_id}"
     ledger = lake.read_history("ingestion_ledger", _ledger_schema())
     keys = ["environment", "input_role", *FILE_IDENTITY]
     recorded_elsewhere = (
@@ -52,7 +55,6 @@ def process_announcements(lake: Lake, announced: DataFrame, rows: DataFrame, epo
     files = (
         announced.dropDuplicates(keys)
         .join(recorded_elsewhere, keys, "left_anti")
-        .join(file_line_counts(rows).select("file_id"), "file_id", "left_semi")
     )
     version = lake.write_batch(files.withColumn("batch_id", F.lit(batch_id)), "stream_manifest", STREAM_SCOPE, batch_id)
     files, _ = lake.read_batch("stream_manifest", STREAM_SCOPE, batch_id, version)
@@ -64,8 +66,12 @@ def process_announcements(lake: Lake, announced: DataFrame, rows: DataFrame, epo
         F.col("input_role").alias("_input_role"),
         F.col("file_path").alias("_source_file"),
         F.lit(batch_id).alias("_batch_id"),
+        F.col("file_id").alias("_file_id"),
     )
-    lake.write_batch(bronze, STREAM_LAYER, STREAM_SCOPE, batch_id)
+    written = lake.write_batch(bronze, STREAM_LAYER, STREAM_SCOPE, batch_id)
+    bronze, _ = lake.read_batch(STREAM_LAYER, STREAM_SCOPE, batch_id, written)
+    # A file without lines isn't consumed.
+    files = files.join(bronze.select(F.col("_file_id").alias("file_id")).distinct(), "file_id", "left_semi")
     now = dt.datetime.now(dt.timezone.utc)
     added = 0
     for (env, role) in [(r["environment"], r["input_role"]) for r in files.select("environment", "input_role").distinct().collect()]:
@@ -88,12 +94,18 @@ def start_stream_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream; ``announcements`` is a streaming DataFrame of listing rows."""
+    started, stream = Event(), []
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        process_announcements(lake, batch, rows, epoch_id)
+        started.wait()
+        process_announcements(lake, batch, rows, epoch_id, stream[0])
 
     writer = announcements.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    query = writer.start()
+    stream.append(query.id.replace("-", ""))  # kept in the checkpoint, so the same after a restart
+    started.set()
+    return query
 
 
 def stream_bronze_rows(lake: Lake) -> DataFrame:

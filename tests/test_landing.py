@@ -35,3 +35,16 @@ def test_csv_folder_maps_fields_by_name(spark):
     checks = {Path(r["source_file"]).name: r for r in file_header_check(landed).collect()}
     assert checks["b.csv"]["reordered"] and checks["empty.csv"]["empty_file"]
     assert checks["empty.csv"]["missing_columns"] == sorted(REQUIRED_RAW_COLUMNS)
+
+
+def test_quoted_and_plain_files_give_the_same_rows(spark):
+    root = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Made-up lines for the test; the quoted id holds a comma.
+    line = ["C1", "0", "3", "One year", "DSL", "Mailed check", "No", "Yes", "20.5", "61.5", "No"]
+    (root / "plain.csv").write_text(f"{HEADER}\n{','.join(line)}\n")
+    quoted = ",".join(f'"{x}"' for x in HEADER.split(","))
+    (root / "quoted.csv").write_text(quoted + "\n" + ",".join(f'"{x}"' for x in line) + "\n" + ",".join(['"C,2"', *line[1:]]) + "\n")
+    landed, rows = read_csv_landing(spark, str(root), "prod", "training")
+    got = sorted(tuple(r)[1:] for r in rows.collect())
+    assert got == [("C,2", *line[1:]), tuple(line), tuple(line)]
+    assert {r["header"] for r in landed.collect()} == {HEADER}

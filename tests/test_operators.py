@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from modelyard.functions.normalize import parse_decimal, parse_int
 from modelyard.operators import contract as C
 from modelyard.operators import curves, drift, registry as R
 from modelyard.operators.curation import Curation, gold_features
@@ -17,12 +18,12 @@ RAW = ", ".join(f"`{c}` string" for c in REQUIRED_RAW_COLUMNS)
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _row(cid, tenure="12", total="900", churn="No", **kw):
-    base = dict(customerID=cid, SeniorCitizen="0", tenure=tenure, Contract="MONTH-TO-MONTH",
-                InternetService="Fiber optic", PaymentMethod="Electronic check", TechSupport="No",
-                PaperlessBilling="Yes", MonthlyCharges="80.0", TotalCharges=total, Churn=churn)
-    base.update(kw)
-    return tuple(base[c] for c in REQUIRED_RAW_COLUMNS)
+def _row(cid, tenure="30", total="1234.5", churn="No", **changes):
+    """A made-up line that breaks no rule, with some fields changed."""
+    valid = ["1", "Two year", "DSL", "Mailed check", "Yes", "Yes", "80"]
+    names = ["SeniorCitizen", "Contract", "InternetService", "PaymentMethod", "TechSupport", "PaperlessBilling", "MonthlyCharges"]
+    line = dict(zip(names, valid)) | {"customerID": cid, "tenure": tenure, "TotalCharges": total, "Churn": churn} | changes
+    return tuple(line[c] for c in REQUIRED_RAW_COLUMNS)
 
 
 def _tables(spark, rows_by_file, header=None):
@@ -41,16 +42,36 @@ def _tables(spark, rows_by_file, header=None):
     return Curation(L, Rw, G)
 
 
-def test_two_row_batch_features(spark):
-    cur = _tables(spark, {"raw.csv": [_row("C1", "0", " ", "Yes"), _row("C2", "12", "900", "No")]})
-    gold = {r["customerID"]: r for r in cur.gold.collect()}
-    assert gold["C1"]["TotalCharges"] == 0.0 and gold["C1"]["tenure_bucket"] == "0-6m"
-    assert gold["C1"]["avg_monthly_spend"] == 0.0 and gold["C1"]["spend_delta"] == 80.0
-    assert gold["C1"]["churn_label"] == 1 and gold["C1"]["is_month_to_month"] == 1
-    assert gold["C2"]["avg_monthly_spend"] == 75.0 and gold["C2"]["spend_delta"] == 5.0
-    assert gold["C2"]["tenure_bucket"] == "7-24m" and gold["C2"]["churn_label"] == 0
-    assert all(gold[k]["has_tech_support"] == 0 and gold[k]["is_fiber"] == 1 for k in gold)
-    assert gold["C1"]["_batch_id"] == "b1"
+@pytest.mark.parametrize("months, bucket", [(0, "0-6m"), (6, "0-6m"), (7, "7-24m"), (24, "7-24m"), (25, "25-48m"), (48, "25-48m"), (49, "49m+")])
+def test_features_at_the_bucket_edges(spark, months, bucket):
+    total = "" if months == 0 else str(months * 31.25)
+    row = _row("edge", str(months), total or " ", "yes ", MonthlyCharges="40.5", InternetService="DSL", PaymentMethod="Mailed check", TechSupport="Yes")
+    gold = _tables(spark, {"edge.csv": [row]}).gold.first()
+    spend = 31.25 if months else 0.0
+    assert (gold["tenure_bucket"], gold["avg_monthly_spend"], gold["spend_delta"]) == (bucket, spend, 40.5 - spend)
+    assert [gold[c] for c in ("is_fiber", "is_echeck", "has_tech_support", "is_paperless", "churn_label")] == [0, 0, 1, 1, 1]
+
+
+def test_new_lines_are_seen_by_the_next_report(spark):
+    first = _tables(spark, {"a.csv": [_row("C1")]})
+    assert first.status.first()["rows"] == 1
+    grown = Curation(first.landed, first.rows.union(first.rows), first.ledger)
+    assert grown.status.first()["rows"] == 2
+
+
+def test_other_batches_are_left_out_before_the_lines_are_joined(spark):
+    cur = _tables(spark, {"a.csv": [_row("C1")]})
+    other = cur.ledger.selectExpr("'other.csv' AS source_file", "* EXCEPT (source_file, batch_id)", "'b2' AS batch_id").select(*cur.ledger.columns)
+    both = Curation(cur.landed, cur.rows, cur.ledger.union(other))
+    assert [r["batch_id"] for r in both.only(batch_id="b2").status.collect()] == ["b2"]
+    assert both.only(batch_id="b2").files.count() == 0 and both.only("prod", "training").files.count() == 1
+
+
+@pytest.mark.parametrize("text, value", [("7", 7), (" 7 ", 7), ("7\n", None), ("7\r", None), ("7.0", None), ("-7", -7)])
+def test_a_number_has_nothing_after_it(spark, text, value):
+    frame = spark.createDataFrame([(text,)], "t string")
+    whole, decimal = frame.select(parse_int("t"), parse_decimal("t")).first()
+    assert whole == value and decimal == (7.0 if text == "7.0" else value)
 
 
 @pytest.mark.parametrize(
@@ -82,7 +103,7 @@ def test_failing_rows_reject_the_batch(spark, bad, reason):
 
 def test_conflicting_duplicate_and_accepted_copies(spark):
     ok = _tables(spark, {"a.csv": [_row("C1", MonthlyCharges="80"), _row("C2")],
-                         "b.csv": [_row("C1", Contract=" month-to-month ", Churn=" no")]})
+                         "b.csv": [_row("C1", Contract=" two YEAR ", Churn=" no")]})
     assert ok.status.collect()[0]["passed"]
     kept = {r["customerID"]: r for r in ok.silver.collect()}
     assert kept["C1"]["_source_file"] == "b.csv" and len(kept) == 2

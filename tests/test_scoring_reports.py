@@ -45,7 +45,7 @@ def test_probabilities_follow_the_stored_coefficients(spark, sf01, dev_preds):
     assert len(pdf) > 0 and set(pdf["_model_alias"]) == {"production"}
     run = pdf["_model_run_id"].iloc[0]
     row = Tables(spark, sf01).training_runs.filter(F.col("run_id") == run).collect()[0]
-    gold = cur.gold_of("dev", "scoring").toPandas().merge(pdf, on=["_batch_id", "customerID"])
+    gold = cur.gold.toPandas().merge(pdf, on=["_batch_id", "customerID"])
     z = row["intercept"] + gold[list(FEATURES)].astype(float).to_numpy() @ np.array(row["weights"])
     np.testing.assert_allclose(gold["churn_probability"], 1 / (1 + np.exp(-z)), rtol=1e-12)
     assert len(gold) == len(pdf)
@@ -93,7 +93,7 @@ def test_decisions_sweep_and_top_risk_match_brute_force(dev_preds):
 
 def test_feature_means_and_shift_match_pandas(spark, sf01, dev_preds):
     _, cur, _ = dev_preds
-    gold = cur.gold_of("dev", "scoring")
+    gold = cur.gold
     means = drift.feature_means(gold)
     prof = means.groupBy("feature").agg(F.avg("current_mean").alias("training_mean")).withColumn(
         "training_stddev", F.when(F.col("feature") == "is_fiber", F.lit(0.0)).otherwise(F.lit(2.0)))

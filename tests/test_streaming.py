@@ -60,7 +60,20 @@ def test_stream_survives_restart_and_replay(spark):
     assert ledger.count() == 4
     assert ledger.groupBy("source_file", "source_modified_ts", "source_size").count().filter("count > 1").count() == 0
     # Replaying a micro-batch after a crash rewrites it and records nothing twice.
-    last = max(int(b.split("-")[1]) for b in lake.batch_ids("stream_bronze", "all"))
+    _, stream_id, last = max((b.split("-") for b in lake.batch_ids("stream_bronze", "all")), key=lambda b: int(b[2]))
     replay = listing.filter(F.col("file_id").isin([3, 4, 2, 5]))
-    assert process_announcements(lake, replay, rows, last) == 0
+    assert process_announcements(lake, replay, rows, int(last), stream_id) == 0
     assert stream_bronze_rows(lake).count() == 5 and lake.read_history("ingestion_ledger").count() == 4
+
+
+def test_second_checkpoint_keeps_earlier_rows(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lake = Lake(spark, f"{root}/lake")
+    lake.append_history(spark.createDataFrame([], LEDGER_SCHEMA), "ingestion_ledger")
+    rows = spark.createDataFrame([_line(1, "C1"), _line(2, "C2")], f"file_id bigint, {RAW}")
+    for k in (1, 2):
+        listing = spark.createDataFrame([(k, f"{k}.csv", T0, 10, "scoring", "prod", "x")], LANDED)
+        listing.coalesce(1).write.parquet(f"{root}/watch{k}")
+        stream = spark.readStream.schema(listing.schema).parquet(f"{root}/watch{k}")
+        start_stream_ingest(lake, stream, rows, f"{root}/checkpoint{k}").awaitTermination()
+    assert sorted(r["customerID"] for r in stream_bronze_rows(lake).collect()) == ["C1", "C2"]
