@@ -139,3 +139,10 @@ def ledger_duplicate_entries(ledger: DataFrame) -> DataFrame:
         )
         .filter(F.col("entries") > 1)
     )
+
+
+def compacted(ledger: DataFrame) -> DataFrame:
+    """One row per consumed file version and batch, with the greatest job run and ingest time
+    of the rows that retried runs repeated."""
+    keys = ["environment", "input_role", *LEDGER_IDENTITY, "batch_id"]
+    return ledger.groupBy(*keys).agg(F.max("job_run_id").alias("job_run_id"), F.max("ingested_ts").alias("ingested_ts")).select(*LEDGER_COLUMNS)

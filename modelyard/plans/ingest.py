@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators import ledger as L
+from modelyard.sources.lake import stored
 from modelyard.sources.tables import Tables
 
 
@@ -52,3 +53,9 @@ def replaced_files(spark: SparkSession, path: str) -> DataFrame:
 def ledger_duplicate_entries(spark: SparkSession, path: str) -> DataFrame:
     """File versions recorded more than once in the ledger."""
     return L.ledger_duplicate_entries(Tables(spark, path).ingestion_ledger)
+
+
+def ledger_compaction(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger with repeated rows collapsed, written whole before anything may replace
+    the old one; the old ledger stays as it is."""
+    return stored(L.compacted(Tables(spark, path).ingestion_ledger))
