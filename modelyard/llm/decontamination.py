@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 
 from modelyard.llm.arrow_text import IN_WORD, LOWER, byte_blocks, map_texts, quoted, runs
 from modelyard.llm.fm_index import FMIndex
+from modelyard.llm.spans import replace_spans
 
 #: Bytes of text indexed together.
 SHARD_BYTES = 4 << 20
@@ -135,8 +136,8 @@ def _code_points(text: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum((text & 0xC0) != 0x80)))[positions]
 
 
-def _search(phrases: list[Phrases]):
-    """The function from texts to FIELDS for one task."""
+def _search(phrases: list[Phrases], cut: bool):
+    """The function from texts to FIELDS, and to what is left if ``cut``, for one task."""
 
     def work(texts: pa.Array):
         n_words, n_hit = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
@@ -162,18 +163,23 @@ def _search(phrases: list[Phrases]):
                 own, text = doc == d, data[offsets[d]:offsets[d + 1]]
                 ends = (_code_points(text, x - offsets[d]).tolist() for x in (start[a[own]], end[b[own] - 1]))
                 spans[first + d] = [{"start": x, "end": y} for x, y in zip(*ends)]
-        return [pa.array(n_words), pa.array(n_hit), pa.array([sorted(set(x)) for x in items], pa.list_(pa.string())), pa.array(spans, SPANS)]
+        found = [pa.array(n_words), pa.array(n_hit), pa.array([sorted(set(x)) for x in items], pa.list_(pa.string())), pa.array(spans, SPANS)]
+        if cut:
+            left = (replace_spans(t.as_py(), [(x["start"], x["end"], "") for x in s]) if s else t.as_py() for t, s in zip(texts, spans))
+            found.append(pa.array(left, pa.string()))
+        return found
 
     return work
 
 
 def benchmark_hits(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", keep: tuple[str, ...] | None = ("doc_id",),
-    item: str = "item_id", item_text: str = "text", width: int = 13,
+    item: str = "item_id", item_text: str = "text", width: int = 13, cut: bool = False,
 ) -> DataFrame:
     """Per document: ``row`` (the kept columns), ``n_words``, ``n_hit`` (words inside any
     occurrence of a window), ``items`` (ids of the items with an occurring window) and
-    ``spans`` (what to remove, in code points, merged).
+    ``spans`` (what to remove, in code points, merged). With ``cut``, also ``rest``: the text
+    without the spans.
 
     Words are runs of letters and digits, A-Z read as lower case, and every character
     beyond ASCII. An item with fewer than ``width`` words is one window; without words, or
@@ -189,7 +195,8 @@ def benchmark_hits(
             now = []
     parts += [Phrases.of(now, width)] if now else []
     sent = [docs.sparkSession.sparkContext.broadcast(p) for p in parts]
-    return map_texts(docs, text, keep, FIELDS, lambda: _search([p.value for p in sent]))
+    fields = [*FIELDS, StructField("rest", StringType())] if cut else FIELDS
+    return map_texts(docs, text, keep, fields, lambda: _search([p.value for p in sent], cut))
 
 
 def contaminated():
@@ -197,21 +204,6 @@ def contaminated():
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
-def without_spans(text, spans):
-    """Column: the text with the spans cut out."""
-    kept = F.transform(
-        F.sequence(F.lit(0), F.size(spans)),
-        lambda i: F.substring(
-            text,
-            F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"]) + 1,
-            F.when(i == F.size(spans), F.length(text)).otherwise(F.get(spans, i)["start"])
-            - F.when(i == 0, 0).otherwise(F.get(spans, i - 1)["end"]),
-        ),
-    )
-    return F.when(F.size(spans) > 0, F.array_join(kept, "")).otherwise(text)
-
-
 def digest(items):
     """Column: SHA-256 of the sorted ids, comma-joined."""
     return F.sha2(F.array_join(items, ","), 256)
-

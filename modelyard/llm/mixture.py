@@ -96,9 +96,13 @@ def mixture(docs: DataFrame, text: str = "text", key: str = "doc_id", source: st
 
 
 def mixed_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
-    """The rows of the mix: each document as often as it was taken, with ``copy`` from 1."""
+    """The rows of the mix: each document as often as it was taken, with ``copy`` from 1
+    (``copy_`` if the documents have such a column)."""
+    number = "copy"
+    while number in map(str.lower, docs.columns):
+        number += "_"
     taken = mixture(docs, text, key, source).filter("copies > 0").select(F.col(key).alias("id"), "copies").alias("t")
     names = [F.col(f"d.{quoted(c)}") for c in docs.columns]
     return docs.alias("d").join(taken, F.col(f"d.{quoted(key)}").eqNullSafe(F.col("t.id"))).select(
-        *names, F.explode(F.sequence(F.lit(1), F.col("t.copies").cast("int"))).alias("copy")
+        *names, F.explode(F.sequence(F.lit(1), F.col("t.copies").cast("int"))).alias(number)
     )

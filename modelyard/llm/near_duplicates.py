@@ -183,7 +183,11 @@ def near_duplicate_groups(
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents without those that have a near-duplicate with a smaller key."""
+    """The documents without those that have a near-duplicate with a smaller key.
+
+    Rows that repeat a key stay or go together, and they stay if any of them is the first of
+    its group, so that no group is lost. Rows without a key stay.
+    """
     groups = near_duplicate_groups(docs, text, key, shingle, distance)
-    copies = groups.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("copy"))
+    copies = groups.groupBy(F.col(key).alias("copy")).agg(F.min(F.col(key) != F.col("component_id")).alias("goes")).filter("goes")
     return docs.join(copies, docs[quoted(key)] == copies["copy"], "left_anti")

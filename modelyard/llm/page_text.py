@@ -10,11 +10,12 @@ template, not the page's text.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Iterator, Sequence
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
@@ -26,11 +27,13 @@ from modelyard.llm.arrow_text import quoted
 from modelyard.llm.checkpoints import checkpointed
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\s+[^\s"'>=/]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+))?|[^>])*?)>""",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*(?:\Z|>.*?(?:</\1\s*>|\Z))"
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""",
     re.S | re.I,
 )
+END_TAG = re.compile(r"</([a-zA-Z][a-zA-Z0-9:-]*)")
+INLINE = frozenset("a b em i span strong".split())
 BLOCKS = frozenset(
     """address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
     header hr html legend li main nav ol option p pre section select summary table tbody td tfoot th thead tr ul""".split()
@@ -68,19 +71,33 @@ def lines_of(html: str | None) -> list[Line]:
     """The lines of a page that aren't marked as something else, in page order.
 
     An element left open ends where an element around it ends. If everything that follows
-    an unclosed menu or form would be lost, it ends at the next article.
+    an unclosed menu or form would be lost, it ends at the next article. A tag cut off by the
+    end of the page is no text.
     """
     out: list[Line] = []
     text: list[str] = []
-    around: list[tuple[str, bool]] = []  # open elements, and whether each is set apart
-    articles = apart = at = 0
+    around: list[str] = []  # open elements
+    opened: Counter[str] = Counter()  # how many of each
+    apart: list[int] = []  # places in ``around`` of those set apart
+    at = 0
     html = html or ""
+    last_end: dict[str, int] | None = None
+
+    def in_article() -> bool:
+        return any(opened[t] for t in ARTICLE)
 
     def end_line() -> None:
         line = SPACE.sub(" ", unescape("".join(text))).strip()
         text.clear()
         if line:
-            out.append(Line(line, not articles))
+            out.append(Line(line, not in_article()))
+
+    def close(place: int) -> None:
+        """End the open elements from this place on."""
+        opened.subtract(around[place:])
+        del around[place:]
+        while apart and apart[-1] >= place:
+            apart.pop()
 
     for m in TOKEN.finditer(html):
         if not apart:
@@ -94,51 +111,72 @@ def lines_of(html: str | None) -> list[Line]:
         if tag in BLOCKS and not apart:
             end_line()
         if m[2]:
-            if tag in VOID or all(tag != t for t, _ in around):
-                continue
-            while around:
-                last, was_apart = around.pop()
-                apart -= was_apart
-                articles -= last in ARTICLE
-                if last == tag:
-                    break
+            if tag not in VOID and opened[tag]:
+                place = len(around) - 1
+                while around[place] != tag:
+                    place -= 1
+                close(place)
         elif tag not in VOID and not m[4].endswith("/"):
-            if tag in ARTICLE and apart and f"</{next(t for t, x in around if x)}" not in html[at:].lower():
-                around, apart = [(t, False) for t, _ in around], 0
-            if tag == "p" or tag == "li":  # these end where the next one begins
-                while around and around[-1][0] in (tag, "b", "i", "em", "strong", "span", "a"):
-                    around.pop()
-            is_apart = _is_apart(tag, m[4], bool(articles))
-            around.append((tag, is_apart))
-            apart += is_apart
-            articles += tag in ARTICLE
+            if tag in ARTICLE and apart:
+                if last_end is None:
+                    last_end = {e[1].lower(): e.start() for e in END_TAG.finditer(html)}
+                if last_end.get(around[apart[0]], -1) < at:
+                    apart.clear()
+            if tag in ("p", "li") and opened[tag]:  # these end where the next one begins
+                place = len(around) - 1
+                while place and around[place] in INLINE:
+                    place -= 1
+                if around[place] == tag:
+                    close(place)
+            if _is_apart(tag, m[4], in_article()):
+                apart.append(len(around))
+            around.append(tag)
+            opened[tag] += 1
     if not apart:
         text.append(html[at:])
     end_line()
     return out
 
 
-def shared_lines(own: list[int], other: list[int]) -> list[int]:
-    """Indexes in ``own`` of a longest common subsequence with ``other``, found as the
-    longest increasing run of matching places."""
-    places: dict[int, list[int]] = {}
-    for j in range(len(other) - 1, -1, -1):
-        places.setdefault(other[j], []).append(j)
-    ends: list[int] = []  # the least place in other at which a run of each length ends
-    links: list[tuple] = []
-    for i, line in enumerate(own):
-        for j in places.get(line, ()):
-            k = bisect_left(ends, j)
-            link = (i, links[k - 1] if k else None)
-            if k == len(ends):
-                ends.append(j)
-                links.append(link)
-            else:
-                ends[k], links[k] = j, link
-    out, link = [], links[-1] if links else None
-    while link:
-        out.append(link[0])
-        link = link[1]
+def _growth(own: Sequence[int], other: Sequence[int]) -> Iterator[int]:
+    """After each line of ``own``, a number whose bit j is 0 where the longest common
+    subsequence so far grows with line j of ``other``."""
+    places: dict[int, int] = {}
+    for j, line in enumerate(other):
+        places[line] = places.get(line, 0) | 1 << j
+    row = full = (1 << len(other)) - 1
+    for line in own:
+        both = row & places.get(line, 0)
+        row = (row + both | row - both) & full
+        yield row
+
+
+def _lengths(own: Sequence[int], other: Sequence[int]) -> np.ndarray:
+    """The length of the longest common subsequence with each beginning of ``other``."""
+    row = deque(_growth(own, other), maxlen=1)[0]
+    bits = np.frombuffer(row.to_bytes(len(other) // 8 + 1, "little"), np.uint8)
+    return np.concatenate(([0], np.cumsum(np.unpackbits(bits, bitorder="little")[:len(other)] == 0)))
+
+
+def shared_lines(own: Sequence[int], other: Sequence[int], most: int = 1 << 26) -> list[int]:
+    """Indexes in ``own`` of a longest common subsequence with ``other``. Pages with more than
+    ``most`` pairs of lines are divided where their halves share most."""
+    if not own or not other:
+        return []
+    if len(own) > 1 and len(own) * len(other) > most:
+        half = len(own) // 2
+        cut = int(np.argmax(_lengths(own[:half], other) + _lengths(own[half:][::-1], other[::-1])[::-1]))
+        return shared_lines(own[:half], other[:cut], most) + [half + i for i in shared_lines(own[half:], other[cut:], most)]
+    rows = list(_growth(own, other))
+    out, i, j = [], len(own), len(other)
+    while i and j:
+        if rows[i - 1] >> (j - 1) & 1:
+            j -= 1
+            continue
+        i -= 1
+        if not i or rows[i - 1] >> (j - 1) & 1:
+            out.append(i)
+            j -= 1
     return out[::-1]
 
 

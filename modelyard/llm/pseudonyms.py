@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField
 
 from modelyard.llm.arrow_text import map_texts
+from modelyard.llm.spans import apart_from, replace_spans
 
 ROUNDS = 8
 DIGITS = "0123456789"
@@ -151,16 +152,13 @@ def pseudonymise(text: str | None, key: bytes, back: bool = False) -> tuple[str
         return text, 0
     found: list[tuple[int, int, str]] = []
     for _, pattern, change in _COMPILED:
+        is_free = apart_from((a, b) for a, b, _ in found)
         for m in pattern.finditer(text):
-            if all(m.end() <= a or b <= m.start() for a, b, _ in found):
+            if is_free(*m.span()):
                 new = change(m, key, back)
                 if new is not None:
                     found.append((*m.span(), new))
-    out, at = [], 0
-    for a, b, new in sorted(found):
-        out += [text[at:a], new]
-        at = b
-    return "".join([*out, text[at:]]), len(found)
+    return replace_spans(text, sorted(found)), len(found)
 
 
 def pseudonymised(docs: DataFrame, key: bytes, text: str = "text", keep: tuple[str, ...] | None = ("doc_id",)) -> DataFrame:

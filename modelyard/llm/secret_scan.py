@@ -8,6 +8,7 @@ words and names nearby cost a few bytes, random characters cost almost their len
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from modelyard.llm.arrow_text import map_texts
+from modelyard.llm.spans import apart_from, replace_spans
 
 KINDS = ("assign", "access", "hex", "novel")
 
@@ -84,20 +86,19 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def _novel(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    taken = sorted((a, b) for _, a, b in known)
-    out, last = [], 0
-    for word in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, max(last, word.end()), word.end() + REACH + 512):
-            a, b = m.span()
-            if a > word.end() + REACH:
-                break
-            last = b
-            value = m[0]
-            if any(x < b and a < y for x, y in taken) or value.isalpha() or not any(map(str.isalpha, value)) or not any(map(str.isdigit, value)):
-                continue
-            around = text[max(0, a - AROUND):a] + text[b:b + AROUND]
-            if marginal_bytes(value, around) >= NOVEL * len(value):
-                out.append(("novel", a, b))
+    is_free = apart_from((a, b) for _, a, b in known)
+    words = [m.end() for m in CONTEXT.finditer(text)]
+    out = []
+    for m in CANDIDATE.finditer(text):
+        (a, b), value = m.span(), m[0]
+        before = bisect_right(words, a)
+        if not before or a > words[before - 1] + REACH or not is_free(a, b):
+            continue
+        if not any(map(str.isalpha, value)) or not any(map(str.isdigit, value)):
+            continue
+        around = text[max(0, a - AROUND):a] + text[b:b + AROUND]
+        if marginal_bytes(value, around) >= NOVEL * len(value):
+            out.append(("novel", a, b))
     return out
 
 
@@ -119,24 +120,21 @@ def secret_spans(docs: DataFrame, text: str = "text", keep: tuple[str, ...] | No
     return map_texts(docs, text, keep, [StructField("secrets", ArrayType(SPANS))], start)
 
 
+def redacted_texts(docs: DataFrame, text: str = "text", keep: tuple[str, ...] | None = None, mark: str = "[SECRET]") -> DataFrame:
+    """``row`` (the kept columns) and ``redacted``, the text with a mark in place of every
+    secret, for every row; overlapping secrets share one. A NULL text stays NULL."""
+
+    def clean(t: str | None) -> str | None:
+        return t and replace_spans(t, [(a, b, mark) for _, a, b in find_secrets(t)])
+
+    def start():
+        return lambda texts: [pa.array([clean(t.as_py()) for t in texts], pa.string())]
+
+    return map_texts(docs, text, keep, [StructField("redacted", StringType())], start)
+
+
 def listed(spans):
     """Column: spans as kind:start:end, comma-joined."""
     return F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
     )
-
-
-def redacted(text, spans, mark: str = "[SECRET]"):
-    """Column: the text with every secret replaced by a mark; overlapping ones share it."""
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def step(acc, s):
-        fresh = s["start"] >= acc["at"]
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(fresh, F.concat(acc["done"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark)))
-            .otherwise(acc["done"]).alias("done"),
-        )
-
-    cut = F.aggregate(spans, state, step, lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, cut).otherwise(text)

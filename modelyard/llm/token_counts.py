@@ -24,7 +24,9 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from modelyard.llm.arrow_text import map_texts, quoted
 
 #: How byte-level vocabularies split a text into words before merging bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+#: White space so long that the pattern can only match it at the end of what is encoded.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}+")
 #: Least characters of a piece.
 PIECE = 256
 CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -96,7 +98,9 @@ class Counter:
 
     def count(self, text: str) -> int:
         self.encoded += len(text)
-        return len(self.encoding.encode_ordinary(text))
+        # The last character of white space belongs to what follows, the rest is a word of its own.
+        cuts = [0, *(m.end() - 1 for m in LONG_SPACE.finditer(text) if m.end() < len(text)), len(text)]
+        return sum(len(self.encoding.encode_ordinary(text[a:b])) for a, b in zip(cuts, cuts[1:]))
 
     def tree(self, text: str) -> CountTree:
         return CountTree.of([(len(p), self.count(p)) for p in pieces(text)])

@@ -42,7 +42,7 @@ def test_hits_match_direct_search(spark):
     docs += [(100, None, None), (101, "", None), (102, "..", None), (103, "quite, another ONE", None), (104, "no such thing " * 30_000, None)]
     frame = spark.createDataFrame(docs, "doc_id long, text string, items string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    out = D.benchmark_hits(frame, bench, keep=None).withColumn("cut", D.without_spans(F.col("row.text"), F.col("spans")))
+    out = D.benchmark_hits(frame, bench, keep=None, cut=True)
     got = {r["row"]["doc_id"]: r for r in out.collect()}
     windows = {}
     for item, text in items:
@@ -58,7 +58,10 @@ def test_hits_match_direct_search(spark):
                     found |= ids
         r = got[key]
         assert (r["n_words"], r["n_hit"], set(r["items"])) == (len(w), len(hit), found - {None}), key
-        assert len(words(r["cut"])) <= len(w) - len(hit) + len(r["spans"])
+        kept = list(text or "")
+        for a, b in r["spans"]:
+            kept[a:b] = [""] * (b - a)
+        assert r["rest"] == (text if text is None else "".join(kept)) and len(words(r["rest"])) <= len(w) - len(hit) + len(r["spans"])
     assert D.benchmark_hits(frame.limit(0), bench).count() == 0
     assert {r["n_hit"] for r in D.benchmark_hits(frame, bench.limit(0)).collect()} == {0}
 
