@@ -16,9 +16,11 @@ from modelyard.sources.lake import ensure_checkpoint_dir, new_workspace
 from modelyard.sources.tables import read_table
 
 
-def _with_text(rows: DataFrame, docs: DataFrame, text) -> DataFrame:
+def _with_text(rows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """The columns of ``docs`` with another text and its length."""
-    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
+    changed = {"text": F.col(text)}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
     return rows.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
@@ -35,16 +37,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, path: str) -> Dat
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents that aren't contaminated, without the benchmark passages that remain in them."""
-    hits = decontamination.benchmark_hits(docs, read_table(spark, path, "benchmark"), keep=None)
-    clean = hits.filter(~decontamination.contaminated())
-    cut = decontamination.without_spans(F.col("row.text"), F.col("spans"))
-    return _with_text(clean, docs, F.when(F.size("spans") > 0, cut).otherwise(F.col("row.text")))
+    hits = decontamination.benchmark_hits(docs, read_table(spark, path, "benchmark"), keep=None, cut=True)
+    return _with_text(hits.filter(~decontamination.contaminated()), docs, "rest")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
-    found = secret_scan.secret_spans(docs, keep=None)
-    return _with_text(found, docs, secret_scan.redacted(F.col("row.text"), F.col("secrets")))
+    return _with_text(secret_scan.redacted_texts(docs), docs, "redacted")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
