@@ -104,47 +104,25 @@ def ranking_metrics(
     return curve_metrics(score_curve(scored, group, "_s", "_y", bins), group)
 
 
-def approx_roc_auc(
-    df: DataFrame, group: Sequence[str], probability: str, label: str, bins: int = 10_000, tolerance: float = 0.002
-) -> DataFrame:
-    """ROC-AUC from a fixed histogram of ``bins`` score buckets, with an exact fallback.
+def approx_roc_auc(df: DataFrame, group: Sequence[str], probability: str, label: str) -> DataFrame:
+    """ROC-AUC from a histogram of the scores rounded to six decimals.
 
-    Within a bucket the order of a positive and a negative is unknown, so the exact area
-    lies in [lower, lower + ties/(P·N)]. The midpoint is returned; its error is at most
-    half that width. Groups whose half-width exceeds ``tolerance`` (scores piled into few
-    buckets) are recomputed exactly, so every estimate is within ``tolerance``.
+    However many rows a group has, at most a million and one score buckets leave its map
+    tasks' partial counts, and only these are ordered. A positive and a negative in one
+    bucket count half, so scores that differ only beyond the sixth decimal are the error.
     """
     group = list(group)
-    sc = df.select(*group, rounded_score(probability).alias("_s"), F.col(label).alias("_y"))
-    hist = sc.groupBy(*group, _bucket(F.col("_s"), bins).alias("b")).agg(
+    hist = df.select(*group, rounded_score(probability).alias("_s"), F.col(label).alias("_y")).groupBy(*group, "_s").agg(
         F.count_if(F.col("_y") == 1).alias("pos"), F.count_if(F.col("_y") == 0).alias("neg")
     )
-    above = Window.partitionBy(*group).orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
-    est = (
-        hist.withColumn("pos_gt", F.coalesce(F.sum("pos").over(above), F.lit(0)))
-        .groupBy(*group)
-        .agg(
-            F.sum("pos").alias("positives"),
-            F.sum("neg").alias("negatives"),
-            F.sum(F.col("neg").cast("double") * F.col("pos_gt")).alias("lower"),
-            F.sum(F.col("neg").cast("double") * F.col("pos")).alias("ties"),
-        )
-    )
-    pn = F.col("positives").cast("double") * F.col("negatives").cast("double")
-    est = est.select(
-        *group,
-        F.col("positives").cast("bigint").alias("positives"),
-        F.col("negatives").cast("bigint").alias("negatives"),
-        F.when(pn > 0, (F.col("lower") + F.col("ties") / 2) / pn).alias("estimate"),
-        F.when(pn > 0, F.col("ties") / 2 / pn).alias("half_width"),
-    )
-    loose = est.filter(F.col("half_width") > tolerance).select(*group)
-    exact = curve_metrics(score_curve(sc.join(loose, group, "left_semi"), group, "_s", "_y"), group).select(
-        *group, F.col("roc_auc").alias("exact")
-    )
-    return est.join(exact, group, "left").select(
-        *group, "positives", "negatives", F.coalesce("exact", "estimate").alias("approx_roc_auc")
+    above = Window.partitionBy(*group).orderBy(F.desc("_s")).rowsBetween(Window.unboundedPreceding, -1)
+    areas = hist.withColumn("pos_gt", F.coalesce(F.sum("pos").over(above), F.lit(0))).groupBy(*group).agg(
+        F.sum("pos").alias("positives"),
+        F.sum("neg").alias("negatives"),
+        F.sum(F.col("neg").cast("double") * (F.col("pos_gt") + F.col("pos") / 2)).alias("_area"),
     )
+    pairs = F.col("positives").cast("double") * F.col("negatives")
+    return areas.select(*group, "positives", "negatives", F.when(pairs > 0, F.col("_area") / pairs).alias("approx_roc_auc"))
 
 
 def confusion_counts(df: DataFrame, group: Sequence[str], prediction: str, label: str) -> DataFrame:

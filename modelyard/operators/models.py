@@ -127,13 +127,3 @@ def score_trees(model: GBTClassificationModel, df: DataFrame, features: Sequence
     return out.withColumn(PROBABILITY, vector_to_array("_prob")[1]).drop(
         "_features", "_prob", "_raw", "_pred", *[f"_x_{f}" for f in features]
     )
-
-
-def score_logistic(fit_or_coeffs, df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add ``churn_probability`` from logistic coefficients on the given features."""
-    if isinstance(fit_or_coeffs, LogisticFit):
-        prob = fit_or_coeffs.probability()
-    else:
-        b, w = fit_or_coeffs
-        prob = logistic_probability(b, w, features)
-    return df.withColumn(PROBABILITY, prob)

@@ -178,15 +178,18 @@ def model_metrics_records(
     )
 
 
-def registration_events(records: DataFrame, moved_ts: dt.datetime) -> DataFrame:
-    """Alias events of new versions: candidate always, staging only when gates passed."""
-    base = records.select(
-        "model_name", "model_version", "model_run_id", "gate_passed", F.lit(None).cast("string").alias("approved_by")
+def registration_events(records: DataFrame, events: DataFrame) -> DataFrame:
+    """Alias events of the recorded versions that have none in ``events`` yet, at the time of
+    their record: candidate always, staging only when gates passed."""
+    announced = events.filter(F.col("alias") == "candidate").select("model_name", "model_version")
+    base = records.join(announced, ["model_name", "model_version"], "left_anti").select(
+        "model_name", "model_version", "model_run_id", "gate_passed", F.lit(None).cast("string").alias("approved_by"),
+        F.col("registered_ts").alias("moved_ts"),
     )
     cand = base.withColumn("alias", F.lit("candidate"))
     stag = base.filter("gate_passed").withColumn("alias", F.lit("staging"))
     return cand.unionByName(stag).select(
-        "model_name", "alias", "model_version", "model_run_id", "approved_by", F.lit(moved_ts).cast("timestamp").alias("moved_ts")
+        "model_name", "alias", "model_version", "model_run_id", "approved_by", "moved_ts"
     )
 
 
@@ -302,8 +305,3 @@ def promotion_events(promotions: DataFrame) -> DataFrame:
         "approved_by",
         F.col("promoted_ts").alias("moved_ts"),
     )
-
-
-def model_coefficients(runs: DataFrame, run_ids: DataFrame) -> DataFrame:
-    """Intercept and weights of the given runs (a handful of rows: one per version)."""
-    return runs.join(run_ids, "run_id", "inner").select("run_id", "intercept", "weights")

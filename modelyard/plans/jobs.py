@@ -271,7 +271,7 @@ def retrain(
     lake.append_history(record, "model_metrics")
     stored = lake.read_history("model_metrics").filter(F.col("model_run_id") == run_id)
     rec = stored.collect()[0]
-    lake.append_history(R.registration_events(stored, now), "alias_events")
+    announce_versions(lake, run_id)
     res.split.unpersist()
     if fail_on_gate and not rec["gate_passed"]:
         failed = [g for g, ok in json.loads(rec["gate_results"]).items() if not ok]
@@ -296,22 +296,30 @@ def _save_winner(lake: Lake, res, run_id: str, config: TrainingConfig) -> None:
         ).write.mode("overwrite").parquet(path)
 
 
+def announce_versions(lake: Lake, run: str) -> None:
+    """Append the alias events of every recorded version that has none: those of this run,
+    and of any earlier run that stopped after writing its records."""
+    events = R.registration_events(lake.read_history("model_metrics"), lake.read_history("alias_events"))
+    lake.append_history(_materialize(lake, events, "alias_moves", "all", run), "alias_events")
+
+
 def register_winners(
     lake: Lake, limits: ReleaseLimits = ReleaseLimits(), now: dt.datetime | None = None
 ) -> DataFrame:
     """Register every gated winner of the tracking history that has no version yet: one
     metrics record each (failed ones included), a candidate alias event for every new
-    version and a staging event only for those that passed. Records are written first,
-    then read back, so the alias events never point at an unwritten record."""
+    version and a staging event only for those that passed. Records are written first, so
+    the alias events never point at an unwritten record; a run that stopped in between is
+    completed by the next one."""
     now = now or _now()
     records = R.model_metrics_records(
         lake.read_history("training_runs"), lake.read_history("model_metrics"), lake.read_history("alias_events"),
         now, limits,
     )
-    staged = _materialize(lake, records, "registrations", "all", f"run-{now.strftime('%Y%m%dT%H%M%S%f')}")
-    if staged.limit(1).count():
-        lake.append_history(staged, "model_metrics")
-        lake.append_history(R.registration_events(staged, now), "alias_events")
+    run = f"run-{now.strftime('%Y%m%dT%H%M%S%f')}"
+    staged = _materialize(lake, records, "registrations", "all", run)
+    lake.append_history(staged, "model_metrics")
+    announce_versions(lake, run)
     return staged
 
 

@@ -153,3 +153,20 @@ def test_register_winners_records_and_moves_aliases(spark, sf01):
     n, passed = got.count(), got.filter("gate_passed").count()
     assert lake.read_history("alias_events").count() == before + n + passed
     assert J.register_winners(lake, now=T0 + dt.timedelta(days=1)).count() == 0
+
+
+def test_registration_that_stopped_halfway_is_completed(spark, sf01, monkeypatch):
+    from modelyard.plans.runs import lake_over
+
+    lake = lake_over(spark, sf01, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    before = lake.read_history("alias_events").count()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(J, "announce_versions", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            J.register_winners(lake, now=T0)
+    new = lake.read_history("model_metrics").filter(F.col("registered_ts") == T0)
+    n, passed = new.count(), new.filter("gate_passed").count()
+    assert n and lake.read_history("alias_events").count() == before
+    for day in (1, 2):
+        assert J.register_winners(lake, now=T0 + dt.timedelta(days=day)).count() == 0
+        assert lake.read_history("alias_events").count() == before + n + passed
