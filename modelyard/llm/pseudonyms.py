@@ -143,7 +143,7 @@ FORMATS = {
 }
 _COMPILED = [(name, re.compile(pattern, re.ASCII), change) for name, (pattern, change) in FORMATS.items()]
 #: Every format holds one of these, so most texts need no further search.
-_HINT = re.compile(r"@|\d[\d ().-]{6}", re.ASCII)
+_HINT = re.compile(r"@|\d[\d ()./-]{6}", re.ASCII)
 
 
 def pseudonymise(text: str | None, key: bytes, back: bool = False) -> tuple[str | None, int]:

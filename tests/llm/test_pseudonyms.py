@@ -31,6 +31,16 @@ def test_equal_values_stay_linked_and_others_apart():
     assert sorted(P.permute(x, 1000, KEY, "t") for x in range(1000)) == list(range(1000))
 
 
+@pytest.mark.parametrize("value", [
+    "j@example.com", "1984-02-29", "01.03.2015", "31/12/1999", "8.8.8.8", "123-45-6789", "(555) 010-7788", "+1222222",
+    "555-010-7788", "555.010.7788", "4111111111111111", "4111 1111 1111 1111", "1234567890123",
+])
+def test_every_format_is_found_alone_and_linked(value):
+    alone, count = P.pseudonymise(f"so {value} it is", KEY)
+    beside, _ = P.pseudonymise(f"so {value} it is, a@example.com", KEY)
+    assert count == 1 and value not in alone and beside.startswith(alone)
+
+
 def test_dates_stay_dates():
     new, _ = P.pseudonymise("2024-02-29", KEY)
     assert 1900 <= date.fromisoformat(new).year <= 2099
