@@ -34,6 +34,17 @@ CONTEXT = re.compile("(?ai:" + "|".join(w.decode() for w in SENSITIVE) + ")")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
 #: How far after a sensitive word a candidate may begin, and how much text around it primes the compressor.
 REACH, AROUND = 48, 1024
+#: What may lie between the parts of one secret: a line break, dot or the like, not just spaces.
+BETWEEN = re.compile(r"(?! +\Z)\W{0,%d}" % REACH)
+_BREAK = r"""(?:\\+[nrt]|[\s"'`,;>#*|\\]|\+(?=\s))"""
+#: A private key in text form: lines of base64 after the opening mark and its headers. A short
+#: last line counts if the closing mark or the end of the text follows.
+PRIVATE_KEY = re.compile(
+    rf"-----BEGIN [A-Z0-9 ]{{0,30}}PRIVATE KEY(?: BLOCK)?-----(?:{_BREAK}++[A-Za-z-]{{1,40}}+: [^\n\\]{{0,200}}+){{0,9}}+{_BREAK}*+"
+    rf"([A-Za-z0-9+/=]{{16,}}+(?:{_BREAK}++[A-Za-z0-9+/=]{{16,}}+)*+(?:(?:{_BREAK}++[A-Za-z0-9+/=]++){{1,2}}(?={_BREAK}*+(?:-----END|\Z)))?)"
+)
+#: A signed or encrypted web token, whose parts can be short or predictable.
+WEB_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.(?:[A-Za-z0-9_-]*+\.){1,3}[A-Za-z0-9_-]++")
 #: Marginal compressed bytes per character from which a candidate is reported.
 NOVEL = 0.6
 
@@ -72,7 +83,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
 
     Fixed patterns: a value of 8 or more characters assigned to a name like ``token``, an
     access key id of 16 or more, and lower-case hexadecimal of 32 or more. ``novel`` is a
-    string with letters and digits near a sensitive word that none of them covers.
+    string with letters and digits near a sensitive word that none of them covers, or the next
+    part of such a secret. Private keys and web tokens are found by their form, as one.
     """
     if not text:
         return []
@@ -86,19 +98,30 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def _novel(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    is_free = apart_from((a, b) for _, a, b in known)
     words = [m.end() for m in CONTEXT.finditer(text)]
-    out = []
+
+    def is_near(a: int) -> bool:
+        before = bisect_right(words, a)
+        return before > 0 and a <= words[before - 1] + REACH
+
+    is_free = apart_from((a, b) for _, a, b in known)
+    whole = [m.span(1) for m in PRIVATE_KEY.finditer(text)] + [m.span() for m in WEB_TOKEN.finditer(text) if is_near(m.start())]
+    out = [("novel", a, b) for a, b in whole if is_free(a, a + 1)]
+    is_free = apart_from((a, b) for _, a, b in known + out)
+    last = -1  # where the last secret near a sensitive word ends; its next part is as near
     for m in CANDIDATE.finditer(text):
         (a, b), value = m.span(), m[0]
-        before = bisect_right(words, a)
-        if not before or a > words[before - 1] + REACH or not is_free(a, b):
+        if not is_near(a) and (last < 0 or not BETWEEN.fullmatch(text, last, a)):
+            continue
+        if not is_free(a, b):
+            last = b
             continue
         if not any(map(str.isalpha, value)) or not any(map(str.isdigit, value)):
             continue
         around = text[max(0, a - AROUND):a] + text[b:b + AROUND]
         if marginal_bytes(value, around) >= NOVEL * len(value):
             out.append(("novel", a, b))
+            last = b
     return out
 
 

@@ -22,6 +22,11 @@ def test_a_long_secret_is_found_whole():
     assert secret_scan.find_secrets(f"private key {value} end") == [("novel", 12, 12 + len(value))]
 
 
+@pytest.mark.parametrize("part", ["-----BEGIN PRIVATE KEY-----", "-----BEGIN PRIVATE KEY----- a: ", "eyJ", "eyJa.", "-----BEGIN PRIVATE KEY-----\n\\ "])
+def test_marks_of_keys_without_keys(part):
+    secret_scan.find_secrets("key " + part * MANY)
+
+
 def test_many_personal_values_in_one_text():
     assert pseudonyms.pseudonymise("8.8.8.8 a " * MANY, b"made up for the test")[1] == MANY
 
