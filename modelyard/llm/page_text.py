@@ -47,7 +47,8 @@ NAMES = frozenset(
     consent disclaimer disqus footer form header menu modal nav navbar navigation newsletter notice notices popup promo promoted
     related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+MARK = re.compile(r"""(?<![\w:-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 SPACE = re.compile(r"[ \t\n\r\f\v ]+")
 #: A neighbour that shares more of the open text than this is a copy and shows no template.
 COPY = 0.9
@@ -59,12 +60,22 @@ class Line(NamedTuple):
 
 
 def _is_apart(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is marked as something other than the page's own text.
+
+    Ids of headings are made from their words and say nothing. Inside an article, neither do
+    those of other elements than plain ``div``, and only whole names count: ``related`` marks
+    a list of links, ``related-work`` a chapter. An article's header is part of it.
+    """
     if tag in APART or tag == "header" and not in_article:
         return True
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return False
-    marks = " ".join(a or b or c for a, b, c in MARK.findall(attributes)).lower()
-    return any(word in NAMES for word in re.split(r"[^a-z]+", marks))
+    marks = {kind.lower(): (a or b or c).lower() for kind, a, b, c in MARK.findall(attributes)}
+    if tag in HEADINGS or in_article and (tag != "div" or "section" in marks.get("class", "").split()):
+        marks.pop("id", None)
+    if in_article:
+        return any(name in NAMES and name != "header" for mark in marks.values() for name in mark.split())
+    return any(word in NAMES for mark in marks.values() for word in re.split(r"[^a-z]+", mark))
 
 
 def lines_of(html: str | None) -> list[Line]:

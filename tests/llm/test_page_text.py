@@ -14,6 +14,13 @@ def test_marked_parts_go_and_references_are_decoded():
     assert [x.text for x in P.lines_of(html)] == ["Fish & chips", "One bold line. Same block ©", "Second one <b>"]
 
 
+def test_generated_ids_in_an_article_drop_nothing():
+    html = """<article><h1 class="header" id="social-impact">Impact</h1><section id="related-work"><h2 id="search">Search</h2><p>One</p></section>
+    <div class="section" id="notice"><p>Two</p></div><div id="search-methods" data-role="share">Three</div><p class="ad-hoc">Four</p>
+    <div class="box related">Links</div><div id="comments">First!</div><ul role="navigation"><li>Next</ul></article><h2 id="share-prices">Five</h2>"""
+    assert [x.text for x in P.lines_of(html)] == ["Impact", "Search", "One", "Two", "Three", "Four", "Five"]
+
+
 def test_unclosed_menu_does_not_swallow_the_article():
     assert [x.text for x in P.lines_of("<nav><a>Menu</a><article><p>Text</p></article>")] == ["Text"]
 
