@@ -13,12 +13,17 @@ def is_held_out(key: str) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % FOLDS == 0
 
 
+def to_learn_from(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """The rows that have a label and aren't held out."""
+    return rows.filter(F.col(label).isNotNull() & ~F.coalesce(is_held_out(key), F.lit(False)))
+
+
 def sample_per_class(rows: DataFrame, key: str, label: str, most: int) -> DataFrame:
     """At most ``most`` rows to learn from for each label, the same ones on every run: those
     with the smallest hash of their key. Held-out rows and NULL labels are left out."""
     order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
     return (
-        rows.filter(F.col(label).isNotNull() & ~F.coalesce(is_held_out(key), F.lit(False)))
+        to_learn_from(rows, key, label)
         .withColumn("_place", F.row_number().over(order))
         .filter(F.col("_place") <= most)
         .drop("_place")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from modelyard.llm.arrow_text import IN_WORD, LOWER, byte_blocks, map_texts, quoted
-from modelyard.llm.held_out import sample_per_class
+from modelyard.llm.held_out import sample_per_class, to_learn_from
 
 #: Texts per label that the model is fitted on, and the longest text among them.
 FIT_ROWS = 2500
@@ -146,7 +146,9 @@ def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray | None = No
 
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic") -> ToxicityModel:
     """Fit on labelled texts that aren't held out: at most ``FIT_ROWS`` per label, none
-    longer than ``FIT_CHARS``, so what reaches the driver is bounded."""
+    longer than ``FIT_CHARS``, so what reaches the driver is bounded. Each text stands for as many
+    as its label has in all, so scores don't depend on how much of a label was taken."""
+    known = to_learn_from(labels, key, label).groupBy(label).count()
     chosen = sample_per_class(labels.select(key, label), key, label, FIT_ROWS)
     rows = (
         docs.select(key, F.col(quoted(text)).alias("text"))
@@ -156,7 +158,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
         .toPandas()
         .sort_values([key, label])
     )
-    return fit(rows["text"].tolist(), rows[label].to_numpy())
+    importance = rows[label].map({r[label]: r["count"] for r in known.collect()}) / rows.groupby(label)[label].transform("size")
+    return fit(rows["text"].tolist(), rows[label].to_numpy(), importance.to_numpy())
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: tuple[str, ...] | None = ("doc_id",)) -> DataFrame:

@@ -29,6 +29,15 @@ def test_misspelled_abuse_is_found():
     assert (model.logits(pa.array(unseen)) > 0).tolist() == [False] * 50 + [True] * 3
 
 
+def test_scores_follow_the_share_of_labels_not_of_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FIT_ROWS", 50)
+    draw = random.Random(3)
+    docs = spark.createDataFrame([(i, sentence(draw, PLAIN)) for i in range(2000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in range(2000)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    assert model.logits(pa.array([""]))[0] < -1.5
+
+
 def test_toxicity_odd_rows(spark):
     rows = [(i, sentence(random.Random(i), PLAIN) + (" nitwit" if i % 2 else ""), "x") for i in range(100)]
     rows += [(200, None, None), (201, "", None), (202, "!!", None), (203, "river stone " * 30_000, None), (203, "river", None)]
