@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm import decontamination, language_id, mixture, near_duplicates, page_text, pseudonyms, quality_rules, secret_scan, toxicity
+from modelyard.llm import decontamination, language_id, licences, mixture, near_duplicates, page_text, pseudonyms, quality_rules, secret_scan, toxicity
 from modelyard.llm.held_out import is_held_out
 from modelyard.sources.tables import read_table
 
@@ -73,6 +73,18 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
     return quality_rules.quality_verdicts(read_table(spark, path, "documents"), read_table(spark, path, "labels"))
 
 
+def document_licences(spark: SparkSession, path: str) -> DataFrame:
+    """Licences that each document names, by phrases that settle it alone and by known notices."""
+    found = licences.licence_notices(read_table(spark, path, "documents"))
+    at = F.col("phrase_at")
+    return found.select(
+        "row.doc_id", "n_words", F.size(at).cast("long").alias("n_base"),
+        F.array_min(at).alias("first_word"), F.array_max(at).alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("phrase_labels", "notice_labels")), ",").alias("labels"), "score",
+    )
+
+
 def page_main_text(spark: SparkSession, path: str) -> DataFrame:
     """The main text of each web page."""
     return page_text.main_text(read_table(spark, path, "pages")).withColumn("n_chars", F.length("text").cast("long"))
