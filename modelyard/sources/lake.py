@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -60,14 +62,41 @@ def new_workspace(spark: SparkSession, prefix: str = "modelyard") -> str:
     return f"{shared_root(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+#: Per open :func:`temporary_tables` block, the folders that :func:`stored` has written in it.
+_temporary: list[list[str]] = []
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The same rows, written to the shared folder and read back. Several readers then share
     one computation, a lost executor costs a reread, and the planner knows the real size."""
     path = new_workspace(df.sparkSession, "stored")
+    if _temporary:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """A block at whose end the tables that :func:`stored` wrote in it are deleted. What the
+    block is for must have been written elsewhere by then."""
+    folders: list[str] = []
+    _temporary.append(folders)
+    try:
+        yield
+    finally:
+        _temporary.remove(folders)
+        for folder in folders:
+            path, fs = hadoop_path(spark, folder)
+            fs.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark sees them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 class Lake:
     """Batch layers and history tables under one root directory."""
 
@@ -77,9 +106,7 @@ class Lake:
 
     # -- file system helpers ------------------------------------------------------------
     def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return hadoop_path(self.spark, path)
 
     def exists(self, path: str) -> bool:
         p, fs = self._fs_path(path)
