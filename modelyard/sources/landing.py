@@ -13,10 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.sources.csv_records import FILE_IDENTITY, by_name, csv_records, headers
 from modelyard.spec import REQUIRED_RAW_COLUMNS
 
-FILE_IDENTITY = ("file_path", "modified_ts", "size_bytes")
-
 
 def file_line_counts(rows: DataFrame) -> DataFrame:
     """Lines per file_id; a partial aggregate, so a huge file collapses map-side."""
@@ -114,55 +113,22 @@ def read_csv_landing(
 ) -> tuple[DataFrame, DataFrame]:
     """Build ``(landed_files, customer_rows)`` from headered CSV files under ``path``.
 
-    One text scan reads every line with its file's identity. A file's header is its
-    first line. Header and lines are split as CSV, quotes included, and every field is
-    found by its name's place in the header of its own file, so files may order their
-    columns differently. Fields are text: white space is kept, an empty field is NULL and
-    a column a file lacks is NULL. ``header`` lists the names without quotes. Only the
-    number of columns of the widest header reaches the driver. Lines with embedded line
-    breaks inside quotes are not supported.
+    Every field is found by its name's place in the header of its own file, so files may order
+    their columns differently. Fields are text: white space is kept, an empty field is NULL and
+    a column a file lacks is NULL. ``header`` lists the names without quotes. Fields in quotes
+    may hold commas, quotes and line breaks.
     """
-    ident = [
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("modified_ts"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-    ]
-    text = spark.read.text(path).select(
-        "value", *ident, F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("pos"),
-    )
-    firsts = (
-        text.filter(F.col("block_start") == 0)
-        .groupBy(*FILE_IDENTITY)
-        .agg(F.min(F.struct("pos", "value")).alias("first"))
-        .select(*FILE_IDENTITY, F.col("first.pos").alias("header_pos"), F.col("first.value").alias("header"))
-    )
-    commas = F.length("header") - F.length(F.replace("header", F.lit(","), F.lit("")))
-    width = (firsts.agg(F.max(commas)).first()[0] or 0) + 1
-    options = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-    def split(line: str):
-        parts = F.from_csv(line, ", ".join(f"_c{j} string" for j in range(width)), options)
-        # Bound as a lambda variable, the parsed line is computed once for all of its fields.
-        return F.transform(F.array(parts), lambda p: F.array(*[p[f"_c{j}"] for j in range(width)]))[0]
-
+    records = csv_records(spark, path)
+    heads = headers(records)
     files = (
         spark.read.format("binaryFile").load(path)
         .select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_ts"),
                 F.col("length").alias("size_bytes"))
         .unionByName(_zero_byte_files(spark, path))
     )
-    listing = (
-        files.join(firsts, list(FILE_IDENTITY), "left")
-        .withColumn("file_id", F.xxhash64(*FILE_IDENTITY))
-        .withColumn("names", F.when(F.col("header").isNotNull(), F.filter(split("header"), lambda n: n.isNotNull())))
-        .select("file_id", *FILE_IDENTITY, F.lit(input_role).alias("input_role"),
-                F.lit(environment).alias("environment"), F.array_join("names", ",").alias("header"), "names", "header_pos")
-    )
-    lines = text.join(listing.select("file_id", *FILE_IDENTITY, "names", "header_pos"), list(FILE_IDENTITY), "inner")
-    lines = lines.filter((F.col("pos") != F.col("header_pos")) & (F.col("value") != ""))
-    fields = lines.select("file_id", "names", split("value").alias("fields"))
-    rows = fields.select(
-        "file_id", *[F.get("fields", F.array_position("names", c).cast("int") - 1).alias(c) for c in raw_columns]
+    file_id = F.xxhash64(*FILE_IDENTITY).alias("file_id")
+    listing = files.join(heads, list(FILE_IDENTITY), "left").select(
+        file_id, *FILE_IDENTITY, F.lit(input_role).alias("input_role"), F.lit(environment).alias("environment"),
+        F.array_join("names", ",").alias("header"),
     )
-    return listing.drop("header_pos", "names"), rows
+    return listing, by_name(records, heads, raw_columns).select(file_id, *raw_columns)
