@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.features import sigmoid
-from modelyard.operators import drift
+from modelyard.functions.features import bucketize, sigmoid
+from modelyard.operators import drift, segments
 from modelyard.operators import late_labels as late
-from modelyard.operators.registry import version_number
+from modelyard.operators.calibration import recalibration
+from modelyard.operators.comparison import compare_rankings
+from modelyard.operators.curves import rounded_score
+from modelyard.operators.decay import decay_alarms
+from modelyard.operators.registry import current_aliases, latest_records, version_number
 from modelyard.plans.monitoring import monitoring_rows
 from modelyard.sources.lake import Lake, new_workspace, stored
 from modelyard.sources.tables import Tables
-from modelyard.spec import FEATURES, KEY, LABEL, PREDICTION, PROBABILITY
+from modelyard.spec import FEATURES, KEY, LABEL, PREDICTION, PROBABILITY, MonitoringLimits
+
+#: The metrics that are followed from batch to batch.
+DECAYING = ("accuracy", "f1", "roc_auc", "average_precision", "max_feature_mean_shift")
 
 
 def _ready(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -109,3 +116,76 @@ def reproduce_predictions(spark: SparkSession, path: str, tolerance: float = 1e-
         )
         .withColumn("reproducible", (F.col("missing_features") + F.col("unscorable") + F.col("mismatched") == 0) & (F.col("lineages") == 1))
     )
+
+
+def challenger_significance(spark: SparkSession, path: str) -> DataFrame:
+    """Each registered version against its model's production version, on all rows with complete
+    labels: the difference in ROC-AUC, and whether a loss is more than chance."""
+    t = Tables(spark, path)
+    ready, _ = _ready(spark, path)
+    runs = t.training_runs.filter((F.size("weights") == len(FEATURES)) & F.col("intercept").isNotNull() & ~F.exists("weights", lambda w: w.isNull()))
+    versions = latest_records(t.model_metrics).join(runs.select(F.col("run_id").alias("model_run_id"), "intercept", "weights"), "model_run_id").select(
+        "model_name", "model_version", F.struct("intercept", "weights").alias("model")
+    )
+    production = current_aliases(t.alias_events).filter("alias = 'production'").select("model_name", "model_version")
+    champions = versions.join(production, ["model_name", "model_version"]).select(
+        "model_name", F.col("model_version").alias("champion_version"), F.col("model").alias("champion")
+    )
+    group = ["model_name", "model_version", "champion_version"]
+    duels = stored(versions.join(champions, "model_name").filter("model_version <> champion_version"))
+
+    def score(model: str):
+        margin = F.col(f"{model}.intercept")
+        for i, name in enumerate(FEATURES):
+            margin = margin + F.col(f"{model}.weights")[i] * F.col(name).cast("double")
+        return rounded_score(sigmoid(margin))
+
+    # One row per registered version: a fixed handful beside the rows they score.
+    scored = ready.withColumnRenamed("_model_name", "model_name").join(F.broadcast(duels), "model_name").select(
+        *group, score("model").alias("score"), score("champion").alias("champion_score"), LABEL
+    )
+    compared = compare_rankings(stored(scored), group, "score", "champion_score", LABEL)
+    return duels.select(*group).join(compared, group, "left").select(
+        *group, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("positives", "negatives")], "delta_roc_auc", "standard_error", "real_loss"
+    )
+
+
+def recalibration_map(spark: SparkSession, path: str) -> DataFrame:
+    """How to correct each version's stored probabilities, learnt from batches with complete labels."""
+    ready, _ = _ready(spark, path)
+    group = {"_environment": "environment", "_model_name": "model_name", "_model_version": "model_version"}
+    return recalibration(ready.withColumnsRenamed(group).withColumn("score", rounded_score(PROBABILITY)), list(group.values()), "score", LABEL)
+
+
+def weak_segments(spark: SparkSession, path: str, least_rows: int = 100) -> DataFrame:
+    """Groups of customers, by any combination of traits, in which the stored decisions are right
+    less often than monitoring allows for a whole batch."""
+    ready, _ = _ready(spark, path)
+    traits = ["tenure_bucket", "SeniorCitizen", "is_month_to_month", "is_fiber", "is_echeck", "has_tech_support", "is_paperless"]
+    rows = ready.withColumn("tenure_bucket", bucketize("tenure")).withColumnRenamed("_environment", "environment")
+    return segments.weak_segments(rows, "environment", traits, F.col(PREDICTION) == F.col(LABEL), least_rows, MonitoringLimits().min_accuracy)
+
+
+ALARM_KEY = ("environment", "model_name", "metric", "batch_id")
+
+
+def quality_decay_alarms(spark: SparkSession, path: str, lake: Lake | None = None) -> DataFrame:
+    """Follow each monitored metric of a model from batch to batch and raise an alarm when it keeps
+    getting worse. New alarms are appended to the lake's ``decay_alarms`` history; one that is
+    there already isn't repeated."""
+    lake = lake or Lake(spark, new_workspace(spark))
+    metric = F.split_part("metric", F.lit(":"), F.lit(1))
+    scored = Tables(spark, path).stored_predictions.groupBy(F.col("_environment").alias("environment"), F.col("_batch_id").alias("batch_id")).agg(
+        F.max("_scored_ts").alias("scored_ts")
+    )
+    values = (
+        label_arrival_backfill(spark, path, lake)
+        .select("environment", "model_name", metric.alias("metric"), "batch_id", F.round("value", 6).alias("value"))
+        .filter(F.col("metric").isin(*DECAYING) & F.col("value").isNotNull())
+        .join(scored, ["environment", "batch_id"])
+    )
+    followed = stored(decay_alarms(values, ALARM_KEY[:3], ["scored_ts", "batch_id"], "value", ["max_feature_mean_shift"]))
+    alarms = followed.filter("alarm").select(*ALARM_KEY, "scored_ts", "value", "evidence")
+    known = lake.read_history("decay_alarms", alarms.schema).select(*ALARM_KEY)
+    lake.append_history(stored(alarms.join(known, list(ALARM_KEY), "left_anti").select(*alarms.columns)), "decay_alarms")
+    return followed.select(*ALARM_KEY, "seq", "value", "rank_share", "evidence", "alarm")
