@@ -11,17 +11,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter, deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from modelyard.llm.arrow_text import quoted
 from modelyard.llm.checkpoints import checkpointed
@@ -47,6 +47,13 @@ NAMES = frozenset(
     consent disclaimer disqus footer form header menu modal nav navbar navigation newsletter notice notices popup promo promoted
     related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Those that mean the same as part of a longer class name, such as ``post-comments``, and their
+#: elements. Others, as in ``related-work``, can name a chapter.
+PARTS = frozenset(
+    """ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments cookie cookies disqus
+    newsletter popup promo promoted sidebar sponsor sponsored subscribe""".split()
+)
+CONTAINERS = frozenset("div section ul ol dl table figure details".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MARK = re.compile(r"""(?<![\w:-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 SPACE = re.compile(r"[ \t\n\r\f\v ]+")
@@ -63,8 +70,9 @@ def _is_apart(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is marked as something other than the page's own text.
 
     Ids of headings are made from their words and say nothing. Inside an article, neither do
-    those of other elements than plain ``div``, and only whole names count: ``related`` marks
-    a list of links, ``related-work`` a chapter. An article's header is part of it.
+    those of other elements than plain ``div``, and only whole names count there: ``related``
+    marks a list of links, ``related-work`` a chapter. In the class of a container, a few clear
+    words count as part of a name, too. An article's header is part of it.
     """
     if tag in APART or tag == "header" and not in_article:
         return True
@@ -74,6 +82,8 @@ def _is_apart(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in HEADINGS or in_article and (tag != "div" or "section" in marks.get("class", "").split()):
         marks.pop("id", None)
     if in_article:
+        if tag in CONTAINERS and any(word in PARTS for word in re.split(r"[^a-z]+", marks.get("class", ""))):
+            return True
         return any(name in NAMES and name != "header" for mark in marks.values() for name in mark.split())
     return any(word in NAMES for mark in marks.values() for word in re.split(r"[^a-z]+", mark))
 
@@ -194,49 +204,55 @@ def shared_lines(own: Sequence[int], other: Sequence[int], most: int = 1 << 26)
 ADDRESS = re.compile(r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)")
 
 
-def open_lines(pages: DataFrame, html: str, url: str, key: str) -> DataFrame:
-    """(id, host, path, lines, sizes) of the pages that have open lines and a host: a hash
-    and the length of each such line."""
+def parsed_pages(pages: DataFrame, html: str, url: str, keep: Sequence[str]) -> DataFrame:
+    """(id, kept, host, path, lines) of every page, in the checkpoint folder: its number, the kept
+    columns, its address, and its lines with ``open``, their place among the open ones."""
+    packed = pages.select(F.struct(*[quoted(c) for c in keep]).alias("kept"), F.col(quoted(url)).alias("url"), F.col(quoted(html)).alias("html"))
+    line = pa.struct([("text", pa.string()), ("open", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for id_, address, page in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                where = ADDRESS.match(address or "")
-                lines = [x.text for x in lines_of(page) if x.is_open] if where else []
-                if lines:
-                    rows.append((id_, where[1].lower(), where[2], [xxhash.xxh64_intdigest(x) >> 1 for x in lines], [len(x) for x in lines]))
-            columns = list(zip(*rows)) or [()] * 5
-            types = (batch.schema.types[0], pa.string(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["id", "host", "path", "lines", "sizes"])
-
-    rows = pages.select(F.col(quoted(key)).alias("id"), F.col(quoted(url)), F.col(quoted(html)))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, host string, path string, lines array<long>, sizes array<long>")
-
-
-def _template(own: dict, *others: dict | None) -> set[int]:
-    """Which open lines of a page its neighbours share."""
-    found: set[int] = set()
-    for other in others:
-        if other and other["host"] == own["host"]:
-            same = shared_lines(own["lines"], other["lines"])
-            if sum(own["sizes"][i] for i in same) <= COPY * sum(own["sizes"]):
-                found.update(same)
-    return found
-
-
-def template_lines(pages: DataFrame, html: str = "html", url: str = "url", key: str = "page_id") -> DataFrame:
+            found = []
+            for page in batch.column(2):
+                places = count()
+                found.append([{"text": x.text, "open": next(places) if x.is_open else None} for x in lines_of(page.as_py())])
+            where = [ADDRESS.match(u or "") for u in batch.column(1).to_pylist()]
+            columns = [pa.array([w and w[1].lower() for w in where], pa.string()), pa.array([w and w[2] for w in where], pa.string())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns, pa.array(found, pa.list_(line))], names=["kept", "host", "path", "lines"])
+
+    shape = StructType.fromDDL("host string, path string, lines array<struct<text: string, open: int>>")
+    parsed = packed.mapInArrow(run, StructType([packed.schema["kept"], *shape.fields]))
+    return checkpointed(parsed.select(F.monotonically_increasing_id().alias("id"), "*"))
+
+
+def _shared(own: dict, other: dict) -> list[int] | None:
+    """Which open lines of a page another one shares; None if that is a copy, which shows no template."""
+    if other["host"] != own["host"]:
+        return []
+    same = shared_lines(own["lines"], other["lines"])
+    return same if sum(own["sizes"][i] for i in same) <= COPY * sum(own["sizes"]) else None
+
+
+def _nearest(own: dict, others: Iterable[dict]) -> list[int]:
+    """What the page shares with the first of ``others`` that is no copy of it."""
+    return next((same for other in others if (same := _shared(own, other)) is not None), [])
+
+
+def template_lines(parsed: DataFrame) -> DataFrame:
     """(id, template): for each page with template lines, their places among its open lines.
 
-    Pages are sorted by host and path over all tasks, so that a large host is spread out.
-    Pages with the same lines are one neighbour. The first and last page of every partition
-    are passed on to the partitions beside it; nothing else leaves its task.
+    Pages are sorted by host and path over all tasks, so that a large host is spread out. A page
+    is compared with the nearest one before and after it that isn't a copy. Pages with the same
+    lines count as one. The first and last page of every partition are passed on to the others,
+    for pages whose neighbours lie there; nothing else leaves its task.
     """
+    is_open = F.filter("lines", lambda x: x["open"].isNotNull())
     ordered = checkpointed(
-        open_lines(pages, html, url, key).repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
+        parsed.filter(F.col("host").isNotNull() & (F.size(is_open) > 0))
+        .select("id", "host", "path", F.transform(is_open, lambda x: F.xxhash64(x["text"])).alias("lines"), F.transform(is_open, lambda x: F.length(x["text"]).cast("long")).alias("sizes"))
+        .repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
     )
-    names, kind = ordered.columns, ordered.schema["id"].dataType.simpleString()
+    names = ordered.columns
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -252,59 +268,48 @@ def template_lines(pages: DataFrame, html: str = "html", url: str = "url", key:
 
     shape = "host string, path string, lines array<long>, sizes array<long>"
     edges = sorted((r.asDict() for r in ordered.mapInArrow(ends, f"part long, last boolean, {shape}").collect()), key=lambda r: (r["part"], r["last"]))
-    sent = pages.sparkSession.sparkContext.broadcast(edges)
+    sent = parsed.sparkSession.sparkContext.broadcast(edges)
+    schema = pa.schema([("id", pa.int64()), ("template", pa.list_(pa.int32()))])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        before = next((r for r in reversed(sent.value) if r["part"] < part and r["last"]), None)
-        after = next((r for r in sent.value if r["part"] > part), None)
-        run: list[dict] = []  # pages with the same lines; only the first keeps them
-        schema = None
-
-        def decided(following: dict | None) -> pa.RecordBatch:
-            places = sorted(_template(run[0], before, following))
-            return pa.RecordBatch.from_pylist([{"id": r["id"], "template": places} for r in run if places], schema)
-
-        for batch in batches:
-            schema = pa.schema([("id", batch.schema.field("id").type), ("template", pa.list_(pa.int32()))])
-            for row in batch.to_pylist():
-                if run and (row["host"], row["lines"]) != (run[0]["host"], run[0]["lines"]):
-                    yield decided(row)
-                    before, run = run[0], []
-                run.append(row if not run else {"id": row["id"]})
-        if run:
-            yield decided(after)
-
-    return ordered.mapInArrow(compare, f"id {kind}, template array<int>")
-
-
-def main_text(pages: DataFrame, html: str = "html", url: str = "url", key: str = "page_id", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
+        earlier = [r for r in reversed(sent.value) if r["part"] < part]
+        later = [r for r in sent.value if r["part"] > part]
+        # Pages that wait for the next one that is no copy of theirs: lines, ids, and what they share with those before.
+        waiting: list[tuple[dict, list[int], list[int]]] = []
+
+        def decided(following: Sequence[dict]) -> pa.RecordBatch:
+            out = []
+            for page, ids, before in waiting:
+                places = sorted({*before, *_nearest(page, following)})
+                out += [{"id": i, "template": places} for i in ids if places]
+            return pa.RecordBatch.from_pylist(out, schema)
+
+        for row in rows_of(batches):
+            if waiting:
+                last, ids, _ = waiting[-1]
+                if (row["host"], row["lines"]) == (last["host"], last["lines"]):
+                    ids.append(row["id"])
+                    continue
+                if _shared(last, row) is not None:
+                    yield decided([row])
+                    earlier, waiting = [last, *earlier[:1]], []
+            waiting.append((row, [row["id"]], _nearest(row, earlier)))
+        if waiting:
+            yield decided(later)
+
+    return ordered.mapInArrow(compare, "id long, template array<int>")
+
+
+def main_text(pages: DataFrame, html: str = "html", url: str = "url", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The kept columns and ``text``, the page's own lines joined by line breaks, for every page.
 
     Character references are decoded and white space within a line is one space. NULL and
     empty pages have an empty text. A page without a host, or alone on it, keeps its open
-    lines. Rows that repeat a key should repeat the page, too.
+    lines. Every row is a page of its own, whatever its key.
     """
-    template = template_lines(pages, html, url, key).dropDuplicates(["id"]).withColumnRenamed("id", "_id")
-    names = list(dict.fromkeys([*keep, html]))
-    rows = pages.select(*[F.col(quoted(c)) for c in dict.fromkeys([*names, key])])
-    joined = rows.join(template, F.col(quoted(key)) == F.col("_id"), "left").select(F.struct(*[quoted(c) for c in keep]).alias("kept"), quoted(html), "template")
-    packed = joined.select("kept", "template", F.col(quoted(html)).alias("html"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for places, page in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                lines, drop = lines_of(page), set(places or ())
-                opened = -1
-                own = []
-                for line in lines:
-                    opened += line.is_open
-                    if not (line.is_open and opened in drop):
-                        own.append(line.text)
-                texts.append("\n".join(own))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["kept", "text"])
-
-    return packed.mapInArrow(run, StructType([packed.schema["kept"], StructField("text", StringType())])).select(
-        *[F.col(f"kept.{quoted(c)}") for c in keep], "text"
+    parsed = parsed_pages(pages, html, url, keep)
+    own = F.filter("lines", lambda x: x["open"].isNull() | ~F.array_contains(F.coalesce("template", F.array().cast("array<int>")), x["open"]))
+    return parsed.join(template_lines(parsed), "id", "left").select(
+        *[F.col(f"kept.{quoted(c)}") for c in keep], F.array_join(F.transform(own, lambda x: x["text"]), "\n").alias("text")
     )

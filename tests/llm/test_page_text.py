@@ -21,6 +21,12 @@ def test_generated_ids_in_an_article_drop_nothing():
     assert [x.text for x in P.lines_of(html)] == ["Impact", "Search", "One", "Two", "Three", "Four", "Five"]
 
 
+def test_named_containers_in_an_article_go():
+    for name in ("post-comments", "comment-list", "user-comments", "cookie-banner", "ad-slot", "newsletter-signup"):
+        html = f'<article><p>Text</p><div class="{name} box"><p>Apart</p></div><section class="related-work"><p>More</p></section></article>'
+        assert [x.text for x in P.lines_of(html)] == ["Text", "More"]
+
+
 def test_unclosed_menu_does_not_swallow_the_article():
     assert [x.text for x in P.lines_of("<nav><a>Menu</a><article><p>Text</p></article>")] == ["Text"]
 
@@ -52,3 +58,19 @@ def test_template_lines_are_found_from_neighbours(spark):
     assert got[20].startswith("Site name\nalone text") and got[21].endswith("All rights reserved")
     assert got[22] == got[23] == "" and got[24].count("\n") == 19_999
     assert P.main_text(pages.limit(0)).count() == 0
+
+
+def test_copies_are_passed_over_and_keys_may_be_missing(spark):
+    def page(words, extra=""):
+        body = "".join(f"<p>{words} line {i}</p>" for i in range(40))
+        return f"<body><div>Site name</div>{body}<p>{extra}</p><div>Imprint</div></body>"
+
+    rows = [(None, "https://a.example/1", page("other"))]
+    rows += [(None, f"https://a.example/2{i}", page("same", f"copy {i}")) for i in range(4)]
+    rows += [(7, "https://a.example/3", page("last")), (7, "https://a.example/4", page("repeated key"))]
+    for parts in (1, 5):
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(parts)
+        got = {r["url"]: r["text"] for r in P.main_text(pages).collect()}
+        assert len(got) == len(rows)
+        for text in got.values():
+            assert "Site name" not in text and "Imprint" not in text and text.count("\n") >= 39
