@@ -120,9 +120,10 @@ def count_sequences(rows: DataFrame, text: str, label: str) -> DataFrame:
 
 def train(docs: DataFrame, text: str = "text", key: str = "doc_id", label: str = "lang") -> ContextTrees | None:
     """Trees of every language among the documents to learn from (None if there is none),
-    from at most ``FIT_ROWS`` whole texts each; only their counts reach the driver."""
-    chosen = sample_per_class(docs.select(key, label), key, label, FIT_ROWS).select(key)
-    rows = docs.select(key, quoted(text), label).filter(F.col(quoted(text)).isNotNull()).join(F.broadcast(chosen), key)
+    from the whole texts of at most ``FIT_ROWS`` keys each; only their counts reach the driver.
+    Rows that share a key count one by one."""
+    chosen = sample_per_class(docs.select(key, label), key, label, FIT_ROWS).select(key).distinct()
+    rows = docs.select(key, quoted(text), label).filter(F.col(quoted(text)).isNotNull()).join(F.broadcast(chosen), key, "left_semi")
     counts = count_sequences(rows, text, label).toPandas().sort_values(["label", "sequence"])
     if not len(counts):
         return None

@@ -9,7 +9,7 @@ holder of the key can undo it.
 from __future__ import annotations
 
 import re
-from datetime import date, timedelta
+from datetime import date
 from hashlib import blake2b
 from math import isqrt
 
@@ -104,20 +104,48 @@ def _ip(m: re.Match, key: bytes, back: bool) -> str | None:
 
 
 def _date(m: re.Match, key: bytes, back: bool) -> str | None:
-    """Dates from 1900 to 2099 move within that range; anything else is no date."""
-    found = {k: v for k, v in m.groupdict().items() if v}
-    year, month, day = (next(v for k, v in found.items() if k[0] == c) for c in "ymd")
+    """Dates from 1900 to 2099 move within that range; anything else is no date. Where the month
+    can only stand first, as in 12/31/1999, it does so in the pseudonym, too."""
+    a, b, c = re.split(r"\D", m[0])
+    sign = m[0][len(a)]
+    month_first = len(a) == 2 and int(b) > 12
+    year, month, day = (a, b, c) if len(a) == 4 else (c, a, b) if month_first else (c, b, a)
     try:
         days = date(int(year), int(month), int(day)).toordinal()
     except ValueError:
         return None
     if not FIRST_DAY <= days <= LAST_DAY:
         return None
-    moved = date.min + timedelta(FIRST_DAY - 1 + permute(days - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", back))
-    sign = re.search(r"\D", m[0])[0]
-    if m[0][4] == sign:
-        return moved.strftime(f"%Y{sign}%m{sign}%d")
-    return moved.strftime(f"%d{sign}%m{sign}%Y")
+    while True:
+        days = FIRST_DAY + permute(days - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", back)
+        moved = date.fromordinal(days)
+        if not month_first or moved.day > 12:
+            break
+    return moved.strftime(f"%Y{sign}%m{sign}%d" if len(a) == 4 else f"%m{sign}%d{sign}%Y" if month_first else f"%d{sign}%m{sign}%Y")
+
+
+def _phone(m: re.Match, key: bytes, back: bool) -> str:
+    """The last ten digits are permuted together, so a number stays linked however it is written;
+    the country code before them stays."""
+    digits = re.sub(r"\D", "", m[0])
+    code = max(0, len(digits) - 10)
+    rest = iter(digits[:code] + permute_characters(digits[code:], key, "phone", back))
+    return re.sub(r"\d", lambda _: next(rest), m[0])
+
+
+def iban_check(account: str) -> str:
+    """The two check digits of an IBAN, from the other characters with the country first."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account[2:] + account[:2] + '00')) % 97:02}"
+
+
+def _iban(m: re.Match, key: bytes, back: bool) -> str | None:
+    """Account numbers with right check digits get others with right ones; the country stays."""
+    plain = m[0].replace(" ", "")
+    if not 15 <= len(plain) <= 34 or iban_check(plain[:2] + plain[4:]) != plain[2:4]:
+        return None
+    account = permute_characters(plain[4:], key, f"iban{plain[:2]}", back)
+    rest = iter(plain[:2] + iban_check(plain[:2] + account) + account)
+    return re.sub("[^ ]", lambda _: next(rest), m[0])
 
 
 def _characters(kind: str):
@@ -132,14 +160,12 @@ def _email(m: re.Match, key: bytes, back: bool) -> str:
 #: In this order: a stretch of text belongs to the first format that fits.
 FORMATS = {
     "email": (r"(?<![\w.+-])([A-Za-z0-9][A-Za-z0-9._+-]{0,63})(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", _email),
-    "date": (
-        r"(?<![\w.-])(?:(?P<y1>\d{4})-(?P<m1>\d\d)-(?P<d1>\d\d)|(?P<d2>\d\d)(?P<s>[./])(?P<m2>\d\d)(?P=s)(?P<y2>\d{4}))(?![\w-])",
-        _date,
-    ),
+    "iban": (r"(?<![\w-])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\w-])", _iban),
+    "date": (r"(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4})(?![\w-])|(?<![\w.-])\d{4}-\d\d-\d\d(?=T\d\d:)", _date),
     "ip": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _ip),
     "social_security": (r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])", _characters("social_security")),
-    "phone": (r"(?<![\w+])\+?\d{0,3}[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\w)|(?<![\w+-])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])", _characters("phone")),
-    "number": (r"(?<![\w.-])\d{4}(?:([ -]?)\d{4})(?:\1\d{4})(?:\1\d{1,7})(?![\w-])|(?<![\w.-])\d{13,19}(?![\w-])", _card),
+    "phone": (r"(?<![\w+])\+?\d{0,3}[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\w)|(?<![\w+-])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)|(?<![\w-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])", _phone),
+    "number": (r"(?<![\w.-])\d{4}(?:([ -]?)\d{4})(?:\1\d{4})(?:\1\d{1,7})(?![\w-])|(?<![\w.-])\d{4}([ -])\d{6}\2\d{5}(?![\w-])|(?<![\w.-])\d{13,19}(?![\w-])", _card),
 }
 _COMPILED = [(name, re.compile(pattern, re.ASCII), change) for name, (pattern, change) in FORMATS.items()]
 #: Every format holds one of these, so most texts need no further search.

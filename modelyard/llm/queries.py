@@ -3,6 +3,8 @@ folder, each returning one row per document or page."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,7 +92,12 @@ def page_main_text(spark: SparkSession, path: str) -> DataFrame:
     return page_text.main_text(read_table(spark, path, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def pseudonymous_documents(spark: SparkSession, path: str, key: bytes = b"replace this key in production") -> DataFrame:
-    """Each document with personal numbers, dates and addresses replaced by pseudonyms."""
+def pseudonymous_documents(spark: SparkSession, path: str, key: bytes | None = None) -> DataFrame:
+    """Each document with personal numbers, dates and addresses replaced by pseudonyms.
+
+    The secret key is taken from the setting ``spark.modelyard.pseudonymKey``. Without one, a new
+    key is drawn: then values are linked within this result, and nobody can undo it."""
+    setting = spark.conf.get("spark.modelyard.pseudonymKey", None)
+    key = key or (setting.encode() if setting else secrets.token_bytes(32))
     done = pseudonyms.pseudonymised(read_table(spark, path, "documents"), key)
     return done.select("row.doc_id", F.col("pseudonymous").alias("text"), "n_replaced")

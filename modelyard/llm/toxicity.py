@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
@@ -145,20 +145,25 @@ def fit(texts: list[str], labels: np.ndarray, importance: np.ndarray | None = No
 
 
 def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic") -> ToxicityModel:
-    """Fit on labelled texts that aren't held out: at most ``FIT_ROWS`` per label, none
-    longer than ``FIT_CHARS``, so what reaches the driver is bounded. Each text stands for as many
-    as its label has in all, so scores don't depend on how much of a label was taken."""
+    """Fit on at most ``FIT_ROWS`` labelled texts per label that aren't held out. Long texts are
+    cut into pieces of ``FIT_CHARS`` that share the text's label and weight, and of all pieces at most
+    ``FIT_ROWS`` per label are taken, so what reaches the driver is bounded. Each text stands for
+    as many as its label has in all, so scores don't depend on how much of a label was taken."""
     known = to_learn_from(labels, key, label).groupBy(label).count()
-    chosen = sample_per_class(labels.select(key, label), key, label, FIT_ROWS)
+    chosen = sample_per_class(labels, key, label, FIT_ROWS)
+    length = F.greatest(F.length("text"), F.lit(1))
+    pieces = F.ceil(length / FIT_CHARS).cast("int")
+    place = Window.partitionBy(label).orderBy(F.xxhash64(key, "piece"), key, "piece", F.xxhash64("text"))
     rows = (
-        docs.select(key, F.col(quoted(text)).alias("text"))
+        docs.select(key, F.col(quoted(text)).alias("text")).filter("text IS NOT NULL")
         .join(F.broadcast(chosen), key)
-        .filter(F.length("text") <= FIT_CHARS)
-        .select(key, "text", label)
+        .select(key, label, "text", pieces.alias("pieces"), F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
+        .select(key, label, "piece", (1 / F.col("pieces")).alias("part"), F.substring("text", F.col("piece") * FIT_CHARS + 1, F.lit(FIT_CHARS)).alias("text"))
+        .withColumn("place", F.row_number().over(place)).filter(F.col("place") <= FIT_ROWS)
         .toPandas()
-        .sort_values([key, label])
+        .sort_values([label, "place"])
     )
-    importance = rows[label].map({r[label]: r["count"] for r in known.collect()}) / rows.groupby(label)[label].transform("size")
+    importance = rows["part"] * rows[label].map({r[label]: r["count"] for r in known.collect()}) / rows.groupby(label)["part"].transform("sum")
     return fit(rows["text"].tolist(), rows[label].to_numpy(), importance.to_numpy())
 
 

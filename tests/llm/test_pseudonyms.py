@@ -33,7 +33,7 @@ def test_equal_values_stay_linked_and_others_apart():
 
 @pytest.mark.parametrize("value", [
     "j@example.com", "1984-02-29", "01.03.2015", "31/12/1999", "8.8.8.8", "123-45-6789", "(555) 010-7788", "+1222222",
-    "555-010-7788", "555.010.7788", "4111111111111111", "4111 1111 1111 1111", "1234567890123",
+    "12/31/1999", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "3782 822463 10005", "555-010-7788", "555.010.7788", "4111111111111111", "4111 1111 1111 1111", "1234567890123",
 ])
 def test_every_format_is_found_alone_and_linked(value):
     alone, count = P.pseudonymise(f"so {value} it is", KEY)
@@ -41,6 +41,17 @@ def test_every_format_is_found_alone_and_linked(value):
     assert count == 1 and value not in alone and beside.startswith(alone)
 
 
+def test_one_phone_number_stays_linked_in_every_spelling():
+    found = {"".join(c for c in P.pseudonymise(v, KEY)[0] if c.isdigit())[-10:] for v in ("415-555-1234", "415.555.1234", "(415) 555-1234", "+1 (415) 555-1234")}
+    assert len(found) == 1 and found != {"4155551234"}
+
+
+def test_timestamps_and_undone_dates():
+    for text in ("at 1985-03-12T00:00:00Z", "12/31/1999", "01/02/1999", "IBAN DE89 3704 0044 0532 0130 00, call +44 20 7946 0958"):
+        new, count = P.pseudonymise(text, KEY)
+        assert count >= 1 and new != text and P.pseudonymise(new, KEY, back=True) == (text, count)
+
+
 def test_dates_stay_dates():
     new, _ = P.pseudonymise("2024-02-29", KEY)
     assert 1900 <= date.fromisoformat(new).year <= 2099
