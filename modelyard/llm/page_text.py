@@ -19,12 +19,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.llm.arrow_text import quoted
 from modelyard.llm.checkpoints import checkpointed
+from modelyard.sources.lake import stored
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -205,7 +206,7 @@ ADDRESS = re.compile(r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)")
 
 
 def parsed_pages(pages: DataFrame, html: str, url: str, keep: Sequence[str]) -> DataFrame:
-    """(id, kept, host, path, lines) of every page, in the checkpoint folder: its number, the kept
+    """(id, kept, host, path, lines) of every page, written and read back: its number, the kept
     columns, its address, and its lines with ``open``, their place among the open ones."""
     packed = pages.select(F.struct(*[quoted(c) for c in keep]).alias("kept"), F.col(quoted(url)).alias("url"), F.col(quoted(html)).alias("html"))
     line = pa.struct([("text", pa.string()), ("open", pa.int32())])
@@ -222,7 +223,12 @@ def parsed_pages(pages: DataFrame, html: str, url: str, keep: Sequence[str]) ->
 
     shape = StructType.fromDDL("host string, path string, lines array<struct<text: string, open: int>>")
     parsed = packed.mapInArrow(run, StructType([packed.schema["kept"], *shape.fields]))
-    return checkpointed(parsed.select(F.monotonically_increasing_id().alias("id"), "*"))
+    return stored(parsed.select(F.monotonically_increasing_id().alias("id"), "*"))
+
+
+def comparable() -> Column:
+    """Whether a page has open lines, and a host on which there can be neighbours."""
+    return F.col("host").isNotNull() & F.exists("lines", lambda x: x["open"].isNotNull())
 
 
 def _shared(own: dict, other: dict) -> list[int] | None:
@@ -248,7 +254,7 @@ def template_lines(parsed: DataFrame) -> DataFrame:
     """
     is_open = F.filter("lines", lambda x: x["open"].isNotNull())
     ordered = checkpointed(
-        parsed.filter(F.col("host").isNotNull() & (F.size(is_open) > 0))
+        parsed.filter(comparable())
         .select("id", "host", "path", F.transform(is_open, lambda x: F.xxhash64(x["text"])).alias("lines"), F.transform(is_open, lambda x: F.length(x["text"]).cast("long")).alias("sizes"))
         .repartitionByRange("host", "path", "id").sortWithinPartitions("host", "path", "id")
     )
@@ -309,7 +315,11 @@ def main_text(pages: DataFrame, html: str = "html", url: str = "url", keep: tupl
     lines. Every row is a page of its own, whatever its key.
     """
     parsed = parsed_pages(pages, html, url, keep)
-    own = F.filter("lines", lambda x: x["open"].isNull() | ~F.array_contains(F.coalesce("template", F.array().cast("array<int>")), x["open"]))
-    return parsed.join(template_lines(parsed), "id", "left").select(
+    none = F.array().cast("array<int>")
+    # Only pages that were compared with others meet the result; the rest aren't shuffled.
+    compared = parsed.filter(comparable()).join(template_lines(parsed), "id", "left").select("kept", "lines", F.coalesce("template", none).alias("template"))
+    alone = parsed.filter(~comparable()).select("kept", "lines", none.alias("template"))
+    own = F.filter("lines", lambda x: x["open"].isNull() | ~F.array_contains("template", x["open"]))
+    return compared.union(alone).select(
         *[F.col(f"kept.{quoted(c)}") for c in keep], F.array_join(F.transform(own, lambda x: x["text"]), "\n").alias("text")
     )
