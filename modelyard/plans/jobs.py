@@ -10,6 +10,7 @@ rerun with the same batch id. Parameters are validated before any data is read.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 from dataclasses import dataclass, field
 
@@ -212,16 +213,19 @@ def retrain(
 ) -> DataFrame:
     """Train both candidates on Gold batch ``batch_id``, register the winner as the next
     version, append its profile, metrics record and alias events, save the model, then
-    raise :class:`GateFailure` if a release gate failed (after recording)."""
+    raise :class:`GateFailure` if a release gate failed (after recording). Run again for the
+    same batch, it registers no second version but completes and returns the first."""
     validate_model_name(model_name)
     validate_batch_id(batch_id)
     job_run_id = job_run_id or batch_id
     now = now or _now()
     spark = lake.spark
+    run_id = _run_id(model_name, environment, batch_id)
+    metrics = lake.read_history("model_metrics")
+    if not metrics.filter(F.col("model_run_id") == run_id).isEmpty():
+        return _registered(lake, run_id, fail_on_gate)
     gold, _ = lake.read_batch("gold", environment, batch_id)
     res = fit_candidates(gold, config)
-    run_id = _run_id(model_name, batch_id, now)
-    metrics = lake.read_history("model_metrics")
     events = lake.read_history("alias_events")
     top = metrics.filter(F.col("model_name") == model_name).agg(F.max(R.version_number("model_version"))).collect()[0][0]
     version = str(int(top or 0) + 1)
@@ -252,7 +256,7 @@ def retrain(
     runs = spark.createDataFrame(
         [
             (
-                _run_id(model_name, f"{batch_id}:{t['candidate']}", now) if not t["is_winner"] else run_id,
+                _run_id(model_name, environment, f"{batch_id}:{t['candidate']}") if not t["is_winner"] else run_id,
                 model_name, t["candidate"], batch_id, environment, t["params"], t["decision_threshold"],
                 t["feature_list"], t["validation_roc_auc"], t["validation_average_precision"], t["validation_f1"],
                 t["test_roc_auc"], t["test_average_precision"], t["test_f1"], t["intercept"], t["weights"], now,
@@ -269,20 +273,27 @@ def retrain(
     lake.append_history(runs, "training_runs")
     lake.append_history(profile, "training_profiles")
     lake.append_history(record, "model_metrics")
+    res.split.unpersist()
+    return _registered(lake, run_id, fail_on_gate)
+
+
+def _registered(lake: Lake, run_id: str, fail_on_gate: bool) -> DataFrame:
+    """The record of a run, once its aliases are set; fails if a release gate did."""
     stored = lake.read_history("model_metrics").filter(F.col("model_run_id") == run_id)
-    rec = stored.collect()[0]
+    rec = stored.first()
     announce_versions(lake, run_id)
-    res.split.unpersist()
     if fail_on_gate and not rec["gate_passed"]:
-        failed = [g for g, ok in json.loads(rec["gate_results"]).items() if not ok]
-        raise GateFailure(f"{model_name} version {version} recorded but failed gates: {', '.join(failed)}")
+        raise GateFailure(f"{rec['model_name']} version {rec['model_version']} recorded but failed gates: {', '.join(failed_gates(rec))}")
     return stored
 
 
-def _run_id(model_name: str, batch_id: str, now: dt.datetime) -> str:
-    import hashlib
+def failed_gates(record) -> list[str]:
+    return [gate for gate, passed in json.loads(record["gate_results"]).items() if not passed]
 
-    return hashlib.md5(f"{model_name}|{batch_id}|{now.isoformat()}".encode()).hexdigest()
+
+def _run_id(model_name: str, environment: str, batch_id: str) -> str:
+    """The same for every run over one batch, so that a rerun finds what is registered."""
+    return hashlib.md5(f"{model_name}|{environment}|{batch_id}".encode()).hexdigest()
 
 
 def _save_winner(lake: Lake, res, run_id: str, config: TrainingConfig) -> None:
@@ -426,12 +437,23 @@ def promote(
 # -- scheduled jobs -------------------------------------------------------------------------------
 
 
+REPORT_SCHEMA = (
+    "job string, environment string, batch_id string, stages_done array<string>, failed_stage string, reason string, "
+    "reported_ts timestamp"
+)
+
+
 @dataclass
 class JobReport:
     stage: str | None = None
     reason: str | None = None
     stages_done: list[str] = field(default_factory=list)
 
+    def record(self, lake: Lake, job: str, environment: str, batch_id: str, now: dt.datetime) -> None:
+        """Append to the ``job_reports`` history how far the job came and why it stopped."""
+        row = (job, environment, batch_id, self.stages_done, self.stage, self.reason, now)
+        lake.append_history(lake.spark.createDataFrame([row], REPORT_SCHEMA), "job_reports")
+
 
 def weekly_retraining(
     lake: Lake, landed: DataFrame, rows: DataFrame, environment: str, model_name: str, batch_id: str,
@@ -452,13 +474,15 @@ def weekly_retraining(
         report.stages_done.append("gold")
         record = retrain(lake, environment, model_name, batch_id, batch_id, config, now=now, fail_on_gate=False)
         report.stages_done.append("retrain")
-        if not record.collect()[0]["gate_passed"]:
-            report.stage, report.reason = "release_gates", "recorded, but not staged: a release gate failed"
-        return record, report
+        made = record.first()
+        if not made["gate_passed"]:
+            report.stage, report.reason = "release_gates", f"recorded, but not staged: failed {', '.join(failed_gates(made))}"
     except (StageFailed, C.ContractError, GateFailure, ValueError) as exc:
+        record = None
         report.stage = ["ingest", "silver", "gold", "retrain"][len(report.stages_done)]
         report.reason = str(exc)
-        return None, report
+    report.record(lake, "weekly_retraining", environment, batch_id, now)
+    return record, report
 
 
 def daily_scoring(
@@ -488,4 +512,5 @@ def daily_scoring(
     except (StageFailed, C.ContractError, M.MonitoringBreach, drift.IncompleteProfile, ValueError, RuntimeError) as exc:
         report.stage = stages[len(report.stages_done)]
         report.reason = str(exc)
+    report.record(lake, "daily_scoring", environment, batch_id, now)
     return preds, report

@@ -10,7 +10,7 @@ from modelyard.operators import contract as C
 from modelyard.plans import jobs as J
 from modelyard.plans.jobs import LEDGER_SCHEMA
 from modelyard.sources.lake import Lake, validate_batch_id
-from modelyard.spec import REQUIRED_RAW_COLUMNS
+from modelyard.spec import REQUIRED_RAW_COLUMNS, TrainingConfig
 
 RAW = ", ".join(f"`{c}` string" for c in REQUIRED_RAW_COLUMNS)
 HEADER = ",".join(REQUIRED_RAW_COLUMNS)
@@ -138,6 +138,8 @@ def test_monitoring_appends_before_failing(spark, lake):
     preds, report = J.daily_scoring(lake, landed, rows, "dev", "m.s.x", "d1", now=T0)
     assert preds is not None and preds.count() == 6
     assert report.stage == "monitor" and "breached" in report.reason
+    kept = lake.read_history("job_reports").first()
+    assert (kept["job"], kept["failed_stage"], kept["reason"]) == ("daily_scoring", "monitor", report.reason)
     assert lake.read_history("monitoring_metrics").count() == 6
 
 
@@ -170,3 +172,20 @@ def test_registration_that_stopped_halfway_is_completed(spark, sf01, monkeypatch
     for day in (1, 2):
         assert J.register_winners(lake, now=T0 + dt.timedelta(days=day)).count() == 0
         assert lake.read_history("alias_events").count() == before + n + passed
+
+
+def test_retraining_again_registers_no_second_version(spark):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    _registry(spark, lake)
+    known = lake.read_history("model_metrics").count()
+    landed, rows = _landing(spark, [(1, "t.csv", T0, 10, "training", "prod", HEADER)],
+                            [_line(1, f"C{i:03}", churn="Yes" if i % 3 == 0 else "No") for i in range(90)])
+    found = []
+    for day in range(2):
+        record, report = J.weekly_retraining(lake, landed, rows, "prod", "m.s.x", "t1", TrainingConfig(trees=2), now=T0 + dt.timedelta(days=day))
+        assert report.stages_done == ["ingest", "silver", "gold", "retrain"], report
+        # Every customer looks alike, so the model can't rank them.
+        assert report.stage == "release_gates" and "minimum_roc_auc" in report.reason
+        found.append(record.first())
+    assert found[0] == found[1] and lake.read_history("model_metrics").count() == known + 1
+    assert lake.read_history("job_reports").count() == 2
