@@ -1,6 +1,7 @@
 """Toxicity and language models learn from made-up texts and hold on unseen ones."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +76,20 @@ def test_costs_are_those_of_the_longest_known_context():
     assert trees.bits(np.array([seen], np.uint32))[0, 0] == 1
     # Escapes from "\n\na" (1 of 2), "\na" (1 of 2) and "a" (1 of 3), then "a" itself (2 of 6).
     assert np.isclose(trees.bits(np.array([new], np.uint32))[0, 0], 1 + 1 + np.log2(3) + np.log2(3))
+
+
+def test_long_texts_teach_and_repeated_keys_count(spark, monkeypatch):
+    keys = [k for k in range(200) if zlib.crc32(str(k).encode()) % 5]
+    long = [(k, ("you nitwit " if k % 2 else "river stone ") * 2_500, "x") for k in keys]
+    docs = spark.createDataFrame(long, "doc_id long, text string, toxic string").select("doc_id", "text")
+    labels = spark.createDataFrame([(k, k % 2) for k in keys], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    asked = spark.createDataFrame([(1, "you nitwit"), (2, "river stone"), (3, None)], "doc_id long, text string")
+    scores = {r["row"]["doc_id"]: r["score"] for r in toxicity.toxicity_scores(asked, model).collect()}
+    assert scores[1] > 0.5 > scores[2]
+    same = spark.createDataFrame([(keys[0], f"word {i} here", "en") for i in range(400)], "doc_id long, text string, lang string")
+    seen = {}
+    original = language_id.count_sequences
+    monkeypatch.setattr(language_id, "count_sequences", lambda rows, *a: (seen.update(n=rows.count()), original(rows, *a))[1])
+    language_id.train(same)
+    assert seen["n"] == 400
