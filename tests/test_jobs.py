@@ -19,8 +19,8 @@ LANDED = ("file_id bigint, file_path string, modified_ts timestamp, size_bytes b
           "environment string, header string")
 
 
-def _line(fid, cid, tenure="12", total="900", churn="No", monthly="80.0"):
-    return (fid, cid, "0", tenure, "Month-to-month", "DSL", "Mailed check", "Yes", "No", monthly, total, churn)
+def _line(fid, cid, tenure="31", total="1317.5", churn="No", monthly="42.5"):
+    return (fid, cid, "1", tenure, "Two year", "Fiber optic", "Credit card (automatic)", "No", "Yes", monthly, total, churn)
 
 
 @pytest.fixture()
@@ -74,14 +74,15 @@ def test_ingest_rejects_bad_parameters_and_headers(spark, lake):
 
 def test_silver_gold_and_contract_failure(spark, lake):
     files = [(1, "f.csv", T0, 10, "training", "prod", HEADER)]
-    landed, rows = _landing(spark, files, [_line(1, "C1"), _line(1, "C2", tenure="0", total=" ", churn=" yes")])
+    landed, rows = _landing(spark, files, [_line(1, "north-7"), _line(1, "north-7"), _line(1, "east-12", churn="YES "), _line(1, "new", tenure="0", total="")])
     J.ingest_bronze(lake, landed, rows, "prod", "training", "ok", now=T0)
     silver, v = J.clean_silver(lake, "prod", "ok")
-    assert silver.count() == 2 and v == 0
+    assert {r["customerID"] for r in silver.collect()} == {"north-7", "east-12", "new"} and silver.count() == 3 and v == 0
     gold, _ = J.build_gold(lake, "prod", "ok")
-    assert gold.filter(F.col("customerID") == "C2").collect()[0]["churn_label"] == 1
+    assert {(r["customerID"], r["tenure_bucket"], r["churn_label"]) for r in gold.collect()} == {
+        ("north-7", "25-48m", 0), ("east-12", "25-48m", 1), ("new", "0-6m", 0)}
     landed_b, rows_b = _landing(spark, [(2, "g.csv", T0, 10, "training", "prod", HEADER)],
-                                [_line(2, "C1"), _line(2, "C1", monthly="999")])
+                                [_line(2, "west-3"), _line(2, "west-3", monthly="42.6")])
     J.ingest_bronze(lake, landed_b, rows_b, "prod", "training", "bad", now=T0)
     with pytest.raises(C.ContractError, match="conflicts"):
         J.clean_silver(lake, "prod", "bad")
