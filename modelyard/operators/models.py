@@ -117,6 +117,14 @@ def train_boosted_trees(
     return model
 
 
+def with_probability(df: DataFrame, model, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add ``churn_probability`` from a fitted tree model or from (intercept, weights) on the
+    unscaled features."""
+    if isinstance(model, GBTClassificationModel):
+        return score_trees(model, df, features)
+    return df.withColumn(PROBABILITY, logistic_probability(*model, features))
+
+
 def score_trees(model: GBTClassificationModel, df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add ``churn_probability`` = P(label 1) from a fitted tree model."""
     casted = df.withColumns({f"_x_{f}": F.col(f).cast("double") for f in features})

@@ -12,8 +12,11 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,18 +24,21 @@ from pyspark.sql import types as T
 from modelyard.operators import contract as C
 from modelyard.operators import drift, registry as R
 from modelyard.operators.curation import GOLD_COLUMNS, Curation, gold_features
+from modelyard.operators.curves import decide
 from modelyard.operators.ledger import (
     LEDGER_COLUMNS, batch_attributes, ledger_entries, new_files_for, not_yet_recorded,
 )
+from modelyard.operators.models import with_probability
 from modelyard.operators.training import feature_profile
 from modelyard.plans import monitoring as M
-from modelyard.plans.scoring import coefficients_of, resolve_alias, score, validate_scoring
+from modelyard.plans.scoring import ScoringError, coefficients_of, resolve_alias, score, validate_scoring
 from modelyard.plans.training import fit_candidates, tracking_rows
 from modelyard.sources.landing import file_header_check, file_line_counts
 from modelyard.sources.lake import Lake, validate_batch_id
+from modelyard.sources.versions import VersionedTable
 from modelyard.spec import (
-    ENVIRONMENTS, FEATURES, INPUT_ROLES, PROMOTE_TOKEN, REQUIRED_RAW_COLUMNS, MonitoringLimits, ReleaseLimits,
-    TrainingConfig, alias_for,
+    ENVIRONMENTS, FEATURES, INPUT_ROLES, KEY, PREDICTION, PROBABILITY, PROMOTE_TOKEN, REQUIRED_RAW_COLUMNS, MonitoringLimits,
+    ReleaseLimits, TrainingConfig, alias_for,
 )
 
 LEDGER_SCHEMA = T.StructType(
@@ -225,6 +231,8 @@ def retrain(
     if not metrics.filter(F.col("model_run_id") == run_id).isEmpty():
         return _registered(lake, run_id, fail_on_gate)
     gold, _ = lake.read_batch("gold", environment, batch_id)
+    if gold.isEmpty():
+        raise StageFailed("retrain", f"Gold batch {batch_id!r} is empty")
     res = fit_candidates(gold, config)
     events = lake.read_history("alias_events")
     top = metrics.filter(F.col("model_name") == model_name).agg(F.max(R.version_number("model_version"))).collect()[0][0]
@@ -307,6 +315,16 @@ def _save_winner(lake: Lake, res, run_id: str, config: TrainingConfig) -> None:
         ).write.mode("overwrite").parquet(path)
 
 
+def saved_model(lake: Lake, run_id: str):
+    """What a run's version scores with, in this or a later session: its (intercept, weights),
+    else the tree model saved under its run id, else None."""
+    known = coefficients_of(lake.read_history("training_runs"), run_id)
+    path = f"{lake.root}/models/{run_id}"
+    if known is None and lake.exists(f"{path}/metadata"):
+        return GBTClassificationModel.load(path)
+    return known
+
+
 def announce_versions(lake: Lake, run: str) -> None:
     """Append the alias events of every recorded version that has none: those of this run,
     and of any earlier run that stopped after writing its records."""
@@ -351,12 +369,12 @@ def score_batch(
     validate_scoring(model_name, alias, threshold)
     validate_batch_id(batch_id)
     version, run_id = resolve_alias(lake.read_history("alias_events"), model_name, alias)
-    coeffs = coefficients_of(lake.read_history("training_runs"), run_id)
+    model = saved_model(lake, run_id)
     gold_versions = lake.versions("gold", environment, batch_id)
     if not gold_versions:
         raise StageFailed("score", f"no Gold batch {batch_id!r}")
     gold, gv = lake.read_batch("gold", environment, batch_id, gold_versions[-1])
-    preds = score(gold, coeffs, environment=environment, model_name=model_name, alias=alias,
+    preds = score(gold, model, environment=environment, model_name=model_name, alias=alias,
                   model_version=version, model_run_id=run_id, threshold=threshold, gold_version=gv,
                   scored_ts=now or _now())
     pv = lake.write_batch(preds, "predictions", environment, batch_id)
@@ -514,3 +532,69 @@ def daily_scoring(
         report.reason = str(exc)
     report.record(lake, "daily_scoring", environment, batch_id, now)
     return preds, report
+
+
+def release_cycle(
+    lake: Lake, features: DataFrame, environment: str, model_name: str, batch_id: str, approved_by: str, confirm: str,
+    threshold: float = 0.5, config: TrainingConfig = TrainingConfig(), limits: ReleaseLimits = ReleaseLimits(),
+    now: dt.datetime | None = None,
+) -> tuple[DataFrame, JobReport]:
+    """Retrain on Gold batch ``batch_id``, promote the new version if it passes its release
+    gates, then score the stored ``features`` with whichever version is in production.
+
+    ``features`` holds (environment, batch_id, gold_version, customerID, features); of each batch
+    of the environment its newest Gold version counts, and repeated rows count once. If training,
+    a gate or the promotion fails, production stays as it is and scores; the report names the
+    stage and the reason. A rerun registers and promotes nothing twice. Predictions are added to
+    ``released_predictions`` in the lake by batch and scoring run, beside all earlier ones.
+    """
+    validate_model_name(model_name)
+    validate_scoring(model_name, "production", threshold)
+    report, now = JobReport(), now or _now()
+    stage = "retrain"
+    try:
+        made = retrain(lake, environment, model_name, batch_id, batch_id, config, limits, now, fail_on_gate=False).first()
+        report.stages_done.append(stage)
+        stage = "release_gates"
+        if not made["gate_passed"]:
+            raise GateFailure(f"version {made['model_version']} failed {', '.join(failed_gates(made))}")
+        report.stages_done.append(stage)
+        stage = "promote"
+        if not _was_promoted(lake, model_name, made["model_version"]):
+            promote(lake, model_name, approved_by, confirm, made["model_version"], now)
+        report.stages_done.append(stage)
+    except (RuntimeError, ValueError, PySparkException) as exc:
+        report.stage, report.reason = stage, str(exc)
+    try:
+        scored = _score_released(lake, features, environment, model_name, threshold)
+        report.stages_done.append("score")
+    except Exception as exc:
+        report.stage, report.reason = "score", "; ".join(filter(None, (report.reason, str(exc))))
+        raise
+    finally:
+        report.record(lake, "release_cycle", environment, batch_id, now)
+    return scored, report
+
+
+def _was_promoted(lake: Lake, model_name: str, version: str) -> bool:
+    """Whether a version has been in production: a rerun doesn't bring it back after a rollback."""
+    events = lake.read_history("alias_events").filter((F.col("model_name") == model_name) & (F.col("alias") == "production"))
+    return not events.filter(F.col("model_version") == version).isEmpty()
+
+
+def _score_released(lake: Lake, features: DataFrame, environment: str, model_name: str, threshold: float) -> DataFrame:
+    version, run_id = resolve_alias(lake.read_history("alias_events"), model_name, "production")
+    model = saved_model(lake, run_id)
+    if model is None:
+        raise ScoringError(f"{model_name} version {version} (run {run_id}) has no model to score with")
+    own = features.filter(F.col("environment") == environment)
+    newest = own.groupBy("batch_id").agg(F.max("gold_version").alias("gold_version"))
+    rows = own.join(newest, ["batch_id", "gold_version"], "left_semi").distinct()
+    scoring_run = uuid.uuid4().hex
+    scored = with_probability(rows, model).select(
+        "environment", "batch_id", F.lit(scoring_run).alias("scoring_run"), "gold_version", KEY, PROBABILITY,
+        decide(PROBABILITY, threshold).alias(PREDICTION), F.lit(version).alias("model_version"), F.lit(run_id).alias("model_run_id"),
+    )
+    table = VersionedTable(lake.spark, f"{lake.root}/released_predictions", ("environment", "batch_id", "scoring_run"), scored.schema)
+    table.write(scored)
+    return table.read().filter(F.col("scoring_run") == scoring_run).drop("environment", "scoring_run")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.features import logistic_probability
 from modelyard.operators import curves
 from modelyard.operators.curation import Curation
+from modelyard.operators.models import with_probability
 from modelyard.operators.registry import current_aliases, latest_records
 from modelyard.sources.tables import Tables
 from modelyard.spec import FEATURES, KEY, LABEL, MODEL_ALIASES, PREDICTION, PROBABILITY, model_name_for
@@ -77,7 +78,7 @@ def coefficients_of(runs: DataFrame, run_id: str):
 
 def score(
     gold: DataFrame,
-    coeffs,
+    model,
     *,
     environment: str,
     model_name: str,
@@ -90,20 +91,12 @@ def score(
     features=FEATURES,
     keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Predictions with full lineage for Gold rows of any number of batches; ``keep``
-    carries extra Gold columns through (after the lineage) so reports need no join back."""
-    if coeffs is None:
-        raise ScoringError(f"{model_name} version {model_version} (run {model_run_id}) has no logistic weights")
+    """Predictions with full lineage for Gold rows of any number of batches. ``model`` is a
+    fitted tree model or (intercept, weights), None if the run has neither; ``keep`` carries extra Gold columns through (after the lineage) so reports need no join back."""
+    if model is None:
+        raise ScoringError(f"{model_name} version {model_version} (run {model_run_id}) has no model to score with")
     scored_ts = scored_ts or dt.datetime.now(dt.timezone.utc)
-    prob = logistic_probability(coeffs[0], coeffs[1], features)
-    return gold.select(
-        KEY,
-        prob.alias(PROBABILITY),
-        LABEL,
-        "_batch_id",
-        "_job_run_id",
-        *keep,
-    ).select(
+    return with_probability(gold, model, features).select(
         KEY,
         PROBABILITY,
         curves.decide(PROBABILITY, threshold).alias(PREDICTION),
