@@ -6,7 +6,7 @@ has a label and exactly one feature row, and the batch comes from one scoring ru
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.normalize import strip_spaces
@@ -19,11 +19,16 @@ LINEAGE = (
 )
 
 
+def readable_label(text: str) -> Column:
+    """1 for yes and 0 for no, whatever their case and outer spaces; else NULL."""
+    word = F.lower(strip_spaces(text))
+    return F.when(word == "yes", 1).when(word == "no", 0)
+
+
 def newest_labels(arrivals: DataFrame) -> DataFrame:
     """The latest readable label of each customer and batch; at equal times, yes wins."""
-    word = F.lower(strip_spaces("Churn"))
     return (
-        arrivals.select("environment", "batch_id", KEY, "arrived_ts", F.when(word == "yes", 1).when(word == "no", 0).alias(LABEL))
+        arrivals.select("environment", "batch_id", KEY, "arrived_ts", readable_label("Churn").alias(LABEL))
         .filter(F.col(LABEL).isNotNull())
         .groupBy(F.col("environment").alias("_environment"), F.col("batch_id").alias("_batch_id"), KEY)
         .agg(F.max(F.struct("arrived_ts", LABEL))[LABEL].alias(LABEL))

@@ -15,8 +15,9 @@ from modelyard.operators.decay import decay_alarms
 from modelyard.operators.registry import current_aliases, latest_records, version_number
 from modelyard.plans.monitoring import monitoring_rows
 from modelyard.sources.lake import Lake, new_workspace, stored
-from modelyard.sources.tables import Tables
+from modelyard.sources.tables import Tables, stream_table
 from modelyard.spec import FEATURES, KEY, LABEL, PREDICTION, PROBABILITY, MonitoringLimits
+from modelyard.streaming.label_monitor import LabelMonitor
 
 #: The metrics that are followed from batch to batch.
 DECAYING = ("accuracy", "f1", "roc_auc", "average_precision", "max_feature_mean_shift")
@@ -52,6 +53,16 @@ def label_arrival_backfill(spark: SparkSession, path: str, lake: Lake | None = N
     return rows
 
 
+def stream_label_monitoring(spark: SparkSession, path: str, lake: Lake | None = None) -> DataFrame:
+    """Monitor every scored batch once, when the stream of late labels completes it, and tell
+    which batches still wait for labels or are overdue."""
+    t = Tables(spark, path)
+    monitor = LabelMonitor(lake or Lake(spark, new_workspace(spark)), t.stored_predictions)
+    monitor.start(stream_table(spark, path, "label_arrivals")).awaitTermination()
+    monitor.finish()
+    return monitor.report()
+
+
 def fairness_review(spark: SparkSession, path: str) -> DataFrame:
     """How differently senior citizens are flagged, found and wrongly flagged, per batch with
     complete labels: their rate minus that of all others."""

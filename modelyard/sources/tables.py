@@ -12,6 +12,13 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table as a stream. The source takes a folder, or files by a pattern: with the brackets, a
+    table that is a single file is found as well."""
+    schema = read_table(spark, path, name).schema
+    return spark.readStream.schema(schema).parquet(f"{path.rstrip('/')}/{name}.parque[t]")
+
+
 class Tables:
     """Lazy accessors for the tables in one folder; each read is a pruned Parquet scan."""
 
