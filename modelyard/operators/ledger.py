@@ -47,9 +47,11 @@ def batch_attributes(ledger: DataFrame) -> DataFrame:
     )
 
 
-def files_with_lines(landed: DataFrame, rows: DataFrame) -> DataFrame:
-    """Listed file versions that have at least one line."""
-    return landed.join(file_line_counts(rows).select("file_id"), "file_id", "left_semi")
+def files_with_lines(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of ``files`` that have lines, with their ``line_count``. Lines of other files are
+    dropped where they are read, before any are counted."""
+    own = rows.select("file_id").join(files.select("file_id"), "file_id", "left_semi")
+    return files.join(file_line_counts(own), "file_id")
 
 
 def consumed_elsewhere(ledger: DataFrame, batch_id: str) -> DataFrame:
@@ -66,7 +68,7 @@ def unprocessed_files(landed: DataFrame, rows: DataFrame, ledger: DataFrame, bat
     """Listed file versions with lines that no other batch of the same environment and
     role has consumed. A file replaced in place (same path, new time or size) is new."""
     keys = ["environment", "input_role", *FILE_IDENTITY]
-    return files_with_lines(landed, rows).join(consumed_elsewhere(ledger, batch_id), keys, "left_anti")
+    return files_with_lines(landed.join(consumed_elsewhere(ledger, batch_id), keys, "left_anti"), rows)
 
 
 def new_files_for(

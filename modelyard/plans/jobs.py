@@ -33,8 +33,8 @@ from modelyard.operators.training import feature_profile
 from modelyard.plans import monitoring as M
 from modelyard.plans.scoring import ScoringError, coefficients_of, resolve_alias, score, validate_scoring
 from modelyard.plans.training import fit_candidates, tracking_rows
-from modelyard.sources.landing import file_header_check, file_line_counts
-from modelyard.sources.lake import Lake, validate_batch_id
+from modelyard.sources.landing import file_header_check
+from modelyard.sources.lake import Lake, stored, temporary_tables, validate_batch_id
 from modelyard.sources.versions import VersionedTable
 from modelyard.spec import (
     ENVIRONMENTS, FEATURES, INPUT_ROLES, KEY, PREDICTION, PROBABILITY, PROMOTE_TOKEN, REQUIRED_RAW_COLUMNS, MonitoringLimits,
@@ -122,23 +122,22 @@ def ingest_bronze(
     ledger = lake.read_history("ingestion_ledger", LEDGER_SCHEMA)
     new = new_files_for(landed, rows, ledger, environment, input_role, batch_id)
     checks = file_header_check(landed).select("file_id", "missing_columns")
-    manifest = (
-        new.join(checks, "file_id", "inner")
-        .join(file_line_counts(rows), "file_id", "inner")
-        .select("file_id", "file_path", "modified_ts", "size_bytes", "header", "missing_columns", "line_count")
-    )
-    # The file list is fixed before the ledger it came from is appended to: it is
-    # written with the batch and everything after reads that copy.
-    summary = manifest.agg(
-        F.count(F.lit(1)).alias("files"),
-        F.coalesce(F.sum("line_count"), F.lit(0)).alias("lines"),
-        F.count_if(F.size(F.array_remove("missing_columns", "Churn")) > 0).alias("bad_headers"),
-    ).collect()[0]
-    if summary["bad_headers"]:
-        raise StageFailed("ingest", f"{summary['bad_headers']} new file(s) lack a required column in their header")
-    if summary["lines"] == 0:
-        raise StageFailed("ingest", f"no new {environment}/{input_role} file with data lines")
-    lake.write_batch(manifest.withColumn("batch_id", F.lit(batch_id)), "bronze_manifest", environment, batch_id)
+    # Lines are counted once, for the list of new files. The list is kept with the batch, and
+    # everything after reads it, also once the ledger it came from is appended to.
+    with temporary_tables(lake.spark):
+        manifest = stored(new.join(checks, "file_id", "inner").select(
+            "file_id", "file_path", "modified_ts", "size_bytes", "header", "missing_columns", "line_count"
+        ))
+        summary = manifest.agg(
+            F.count(F.lit(1)).alias("files"),
+            F.coalesce(F.sum("line_count"), F.lit(0)).alias("lines"),
+            F.count_if(F.size(F.array_remove("missing_columns", "Churn")) > 0).alias("bad_headers"),
+        ).collect()[0]
+        if summary["bad_headers"]:
+            raise StageFailed("ingest", f"{summary['bad_headers']} new file(s) lack a required column in their header")
+        if summary["lines"] == 0:
+            raise StageFailed("ingest", f"no new {environment}/{input_role} file with data lines")
+        lake.write_batch(manifest.withColumn("batch_id", F.lit(batch_id)), "bronze_manifest", environment, batch_id)
     manifest, _ = lake.read_batch("bronze_manifest", environment, batch_id)
     bronze = rows.join(manifest.select("file_id", "file_path"), "file_id", "inner").select(
         *REQUIRED_RAW_COLUMNS,
@@ -154,8 +153,8 @@ def ingest_bronze(
     added = fresh.count()
     if added:
         lake.append_history(fresh.select(*LEDGER_COLUMNS), "ingestion_ledger")
-    stored, _ = lake.read_batch("bronze", environment, batch_id, version)
-    return IngestResult(batch_id, version, stored.drop("_file_id"), int(summary["files"]), int(added))
+    written, _ = lake.read_batch("bronze", environment, batch_id, version)
+    return IngestResult(batch_id, version, written.drop("_file_id"), int(summary["files"]), int(added))
 
 
 def _materialize(lake: Lake, df: DataFrame, layer: str, environment: str, batch_id: str) -> DataFrame:
@@ -287,12 +286,12 @@ def retrain(
 
 def _registered(lake: Lake, run_id: str, fail_on_gate: bool) -> DataFrame:
     """The record of a run, once its aliases are set; fails if a release gate did."""
-    stored = lake.read_history("model_metrics").filter(F.col("model_run_id") == run_id)
-    rec = stored.first()
+    record = lake.read_history("model_metrics").filter(F.col("model_run_id") == run_id)
+    rec = record.first()
     announce_versions(lake, run_id)
     if fail_on_gate and not rec["gate_passed"]:
         raise GateFailure(f"{rec['model_name']} version {rec['model_version']} recorded but failed gates: {', '.join(failed_gates(rec))}")
-    return stored
+    return record
 
 
 def failed_gates(record) -> list[str]:
@@ -378,10 +377,10 @@ def score_batch(
                   model_version=version, model_run_id=run_id, threshold=threshold, gold_version=gv,
                   scored_ts=now or _now())
     pv = lake.write_batch(preds, "predictions", environment, batch_id)
-    stored, _ = lake.read_batch("predictions", environment, batch_id, pv)
-    if stored.limit(1).count() == 0:
+    written, _ = lake.read_batch("predictions", environment, batch_id, pv)
+    if written.isEmpty():
         raise StageFailed("score", f"Gold batch {batch_id!r} is empty")
-    return stored, pv
+    return written, pv
 
 
 def monitor_batch(

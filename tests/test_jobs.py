@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.operators import contract as C
+from modelyard.operators.ledger import ledger_entries, new_files_for
 from modelyard.plans import jobs as J
 from modelyard.plans.jobs import LEDGER_SCHEMA
 from modelyard.sources.lake import Lake, validate_batch_id
@@ -62,6 +63,17 @@ def test_ingest_then_retry_then_other_batch(spark, lake):
     assert third.bronze.count() == 1
 
 
+def test_only_lines_of_new_files_are_counted(spark):
+    files = [(i, f"{i}.csv", T0, 10, "training", "prod", HEADER) for i in range(4)]
+    landed, rows = _landing(spark, files, [_line(i, f"C{n}") for i in (0, 1, 2, 9) for n in range(i + 1)])
+    known = ledger_entries(landed.filter("file_id = 1"), "prod", "training", "b0", "b0", T0)
+    new = new_files_for(landed, rows, known, "prod", "training", "b1")
+    assert {(r["file_id"], r["line_count"]) for r in new.collect()} == {(0, 1), (2, 3)}
+    plan = new._jdf.queryExecution().optimizedPlan().toString()
+    # One count, above the join that keeps the lines of new files.
+    assert plan.count("count(1)") == 1 and plan.index("count(1)") < plan.index("LeftSemi")
+
+
 def test_ingest_rejects_bad_parameters_and_headers(spark, lake):
     landed, rows = _landing(spark, [(1, "x.csv", T0, 1, "scoring", "prod", "customerID,tenure")], [_line(1, "C1")])
     with pytest.raises(ValueError):
