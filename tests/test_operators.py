@@ -119,6 +119,14 @@ def test_null_against_value_conflicts(spark):
     assert cur.conflicts.count() == 1
 
 
+def test_points_of_a_score_curve_are_not_sent_to_the_driver(spark):
+    scored = spark.createDataFrame([("a", 0.9, 1), ("a", 0.2, 0), ("b", 0.5, 1)], "g string, p double, y int")
+    curve = curves.score_curve(scored, ["g"], "p", "y")
+    plan = curve._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastExchange" not in plan
+    assert sorted((r["g"], r["s"], r["tp_gt"], r["fp_gt"]) for r in curve.collect()) == [("a", 0.2, 1, 0), ("a", 0.9, 0, 0), ("b", 0.5, 0, 0)]
+
+
 def test_schema_failure_first(spark):
     header = ",".join(c for c in REQUIRED_RAW_COLUMNS if c != "Churn")
     cur = _tables(spark, {"a.csv": [_row("C1", Churn=None)]}, header=header)
