@@ -119,6 +119,15 @@ def test_null_against_value_conflicts(spark):
     assert cur.conflicts.count() == 1
 
 
+def test_only_lines_of_repeated_keys_are_compared(spark):
+    rows = [_row(f"C{i}") for i in range(200)]
+    cur = _tables(spark, {"a.csv": [*rows, _row(None), _row(None, tenure="31")], "b.csv": [_row("C7"), _row("C7", Churn="Yes")]})
+    assert {r["customerID"]: (r["copies"], r["payloads"]) for r in cur.summary.collect()} == {None: (2, 2), "C7": (3, 2)}
+    kept = {r["customerID"]: r for r in cur.deduplicated.collect()}
+    assert len(kept) == cur.deduplicated.count() == 201
+    assert (kept["C7"]["source_file"], kept["C7"]["Churn"], kept[None]["tenure"], kept["C8"]["source_file"]) == ("b.csv", "Yes", 31, "a.csv")
+
+
 def test_points_of_a_score_curve_are_not_sent_to_the_driver(spark):
     scored = spark.createDataFrame([("a", 0.9, 1), ("a", 0.2, 0), ("b", 0.5, 1)], "g string, p double, y int")
     curve = curves.score_curve(scored, ["g"], "p", "y")
