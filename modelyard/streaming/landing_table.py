@@ -80,8 +80,9 @@ class LandingTable:
         return found.select("file_path", "n.modified_ts", "n.size_bytes", "version", "n.batch", "n.attempt")
 
     def current(self) -> DataFrame:
-        """(file_path, version, ``columns``): the lines of each file's newest version."""
+        """(file_path, version, ``columns``): the lines of each file's newest version. The list of
+        files is sent to all tasks, so the lines stay where they are read."""
         fields = ", ".join(f"`{c}` string" for c in self.columns)
         lines = self._table("lines", f"file_path string, {fields}, batch long, attempt string")
         newest = self.files().select("file_path", "attempt", "version")
-        return lines.join(newest, ["file_path", "attempt"]).select("file_path", "version", *self.columns)
+        return lines.join(F.broadcast(newest), ["file_path", "attempt"]).select("file_path", "version", *self.columns)
