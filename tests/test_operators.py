@@ -128,6 +128,13 @@ def test_only_lines_of_repeated_keys_are_compared(spark):
     assert (kept["C7"]["source_file"], kept["C7"]["Churn"], kept[None]["tenure"], kept["C8"]["source_file"]) == ("b.csv", "Yes", 31, "a.csv")
 
 
+def test_few_other_keys_are_taken_for_repeated_ones(spark, monkeypatch):
+    monkeypatch.setattr("modelyard.operators.curation.WORDS", 1 << 10)
+    cur = _tables(spark, {"a.csv": [_row(f"C{i}") for i in range(20_000)], "b.csv": [_row(f"C{i}") for i in range(3_000)]})
+    assert cur.conflicts.isEmpty() and cur.deduplicated.count() == 20_000
+    assert 3_000 <= cur.summary.count() < 3_300
+
+
 def test_points_of_a_score_curve_are_not_sent_to_the_driver(spark):
     scored = spark.createDataFrame([("a", 0.9, 1), ("a", 0.2, 0), ("b", 0.5, 1)], "g string, p double, y int")
     curve = curves.score_curve(scored, ["g"], "p", "y")
