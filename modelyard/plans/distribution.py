@@ -41,9 +41,9 @@ def check_distributions(lake: Lake, features: DataFrame) -> DataFrame:
 def training_rows(spark: SparkSession, path: str) -> DataFrame:
     """The feature rows of all accepted training batches, by environment."""
     t = Tables(spark, path)
-    gold = Curation(t.landed_files, t.customer_rows, t.ingestion_ledger).only(input_role="training").gold
+    features = Curation(t.landed_files, t.customer_rows, t.ingestion_ledger).only(input_role="training").features
     batches = t.ingestion_ledger.filter("input_role = 'training'").select("environment", "batch_id").distinct()
-    return gold.withColumnRenamed("_batch_id", "batch_id").join(batches, "batch_id").select("environment", "batch_id", *FEATURES)
+    return features.withColumnRenamed("_batch_id", "batch_id").join(batches, "batch_id").select("environment", "batch_id", *FEATURES)
 
 
 def distribution_drift(spark: SparkSession, path: str, lake: Lake | None = None) -> DataFrame:
