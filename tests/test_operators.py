@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,6 +136,15 @@ def test_few_other_keys_are_taken_for_repeated_ones(spark, monkeypatch):
     assert 3_000 <= cur.summary.count() < 3_300
 
 
+def test_tasks_that_count_keys_follow_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr("modelyard.operators.curation.TASK_LINES", 100)
+    monkeypatch.setattr("modelyard.operators.curation.stored", lambda df: df)
+    cur = _tables(spark, {"a.csv": [_row(f"C{i}") for i in range(1_000)]})
+    plan = cur.repeated._jdf.queryExecution().sparkPlan().toString()
+    counted, read = re.split(r"Exchange hashpartitioning\(_hash#\d+L?, 11\), REPARTITION_BY_NUM", plan)
+    assert "Aggregate(keys=[_hash" in counted and "Aggregate(keys=[_hash" not in read
+
+
 def test_points_of_a_score_curve_are_not_sent_to_the_driver(spark):
     scored = spark.createDataFrame([("a", 0.9, 1), ("a", 0.2, 0), ("b", 0.5, 1)], "g string, p double, y int")
     curve = curves.score_curve(scored, ["g"], "p", "y")
